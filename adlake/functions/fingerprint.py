@@ -14,6 +14,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlake.functions.shipping import ship_by_value
 
@@ -78,7 +79,7 @@ def fingerprint_text(text: str | None) -> str | None:
     return hashlib.sha256(canon.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fingerprint_batch(texts: pd.Series) -> pd.Series:
     return texts.map(fingerprint_text)
 
