@@ -72,11 +72,12 @@ def hourly_dead_letters(docs: DataFrame) -> DataFrame:
     return bad.select(F.lit(HOURLY_DOCS).alias("source"), "seq", "reason", "fetched_at")
 
 
-def collect_hourly_spend_from(docs: DataFrame) -> DataFrame:
-    """Latest valid figures per (ad, hour)."""
+def collect_hourly_spend_from(docs: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Latest valid figures per (ad, hour); ``keep_seq`` adds the winning document's seq."""
     valid = parse_hourly_docs(docs).where(F.col("reason").isNull())
     latest = latest_per_key(valid, ["ad_id", "time"], ["seq"])
     return latest.select(
+        *(["seq"] if keep_seq else []),
         "ad_id",
         "time",
         "account_id",
