@@ -11,7 +11,7 @@ HOUR_LABEL = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 def strict_day(text: Column) -> Column:
     """Date of ``yyyy-MM-dd`` text; null for any other form or an impossible day such as 2024-02-30."""
-    return F.when(text.rlike(ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
 def day_timestamp(day: Column) -> Column:

@@ -32,17 +32,16 @@ def parse_entity_docs(docs: DataFrame) -> DataFrame:
 
     ``table_account_id`` is the landing column; ``doc`` holds the parsed fields.
     """
-    d = parse_doc(F.col("json"), ENTITY_SCHEMA)
-    return docs.select(
+    parsed = docs.select(
         "seq",
         "feed",
         F.col("account_id").alias("table_account_id"),
         "snapshot",
         "fetched_at",
         "json",
-        d["id"].alias("id"),
-        d.alias("doc"),
-    ).withColumn("valid", non_empty(F.col("id")))
+        parse_doc(F.col("json"), ENTITY_SCHEMA).alias("doc"),
+    )
+    return parsed.withColumn("id", F.col("doc.id")).withColumn("valid", non_empty(F.col("id")))
 
 
 def valid_entity_docs(docs: DataFrame, feed: str | None = None) -> DataFrame:
@@ -58,8 +57,13 @@ def current_from(valid: DataFrame) -> DataFrame:
 
 
 def current_feed(docs: DataFrame, feed: str) -> DataFrame:
-    """Current rows of one feed."""
-    return current_from(valid_entity_docs(docs, feed))
+    """Current rows of one feed.
+
+    Validity depends only on the id, so it is checked after the per-key dedup; that keeps the filter
+    from being pushed below the parse, which would parse every document twice.
+    """
+    docs = docs.where(F.col("feed") == feed)
+    return latest_per_key(parse_entity_docs(docs), ["feed", "id"], ["seq"]).where(F.col("valid"))
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +75,7 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 def current_entities(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid document of every entity across all feeds."""
-    cur = current_from(valid_entity_docs(_docs(spark, root)))
+    cur = latest_per_key(parse_entity_docs(_docs(spark, root)), ["feed", "id"], ["seq"]).where(F.col("valid"))
     return cur.select(
         "feed",
         "id",

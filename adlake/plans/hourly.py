@@ -42,9 +42,10 @@ REQUESTED_HOURLY_FIELDS = [
 def parse_hourly_docs(docs: DataFrame) -> DataFrame:
     """Typed hourly rows with ``reason`` null when valid, else 'unparseable', 'no_key', 'bad_date' or
     'bad_hour'."""
-    d = parse_doc(F.col("json"), HOURLY_SCHEMA)
+    parsed = docs.select("seq", "fetched_at", "json", parse_doc(F.col("json"), HOURLY_SCHEMA).alias("_d"))
+    d = F.col("_d")
     day = strict_day(d["date_start"])
-    rows = docs.select(
+    rows = parsed.select(
         "seq",
         "fetched_at",
         "json",
@@ -64,7 +65,9 @@ def parse_hourly_docs(docs: DataFrame) -> DataFrame:
         .when(F.col("day").isNull(), F.lit("bad_date"))
         .otherwise(F.lit("bad_hour"))
     )
-    return rows.withColumn("reason", reason).drop("_secs")
+    # Valid exactly when the (ad_id, time) key is complete, so validity can be checked after a dedup.
+    valid = non_empty(F.col("ad_id")) & F.col("time").isNotNull()
+    return rows.withColumn("reason", reason).withColumn("valid", valid).drop("_secs")
 
 
 def hourly_dead_letters(docs: DataFrame) -> DataFrame:
@@ -74,8 +77,7 @@ def hourly_dead_letters(docs: DataFrame) -> DataFrame:
 
 def collect_hourly_spend_from(docs: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Latest valid figures per (ad, hour); ``keep_seq`` adds the winning document's seq."""
-    valid = parse_hourly_docs(docs).where(F.col("reason").isNull())
-    latest = latest_per_key(valid, ["ad_id", "time"], ["seq"])
+    latest = latest_per_key(parse_hourly_docs(docs), ["ad_id", "time"], ["seq"]).where(F.col("valid"))
     return latest.select(
         *(["seq"] if keep_seq else []),
         "ad_id",

@@ -34,17 +34,30 @@ INSIGHT_SCHEMA = (
 def parse_insight_docs(docs: DataFrame) -> DataFrame:
     """Typed view of landed insight documents, one row per input row.
 
-    ``table_account_id`` is the landing column, ``account_id`` the document's own value. ``reason`` is
-    null for a valid document, else why it cannot be loaded: 'unparseable', 'no_key' (missing or empty
-    ad id) or 'bad_date' (date_start is not a real yyyy-MM-dd date).
+    ``table_account_id`` is the landing column, ``account_id`` the document's own value. ``valid`` is true
+    for a loadable document; it depends only on the (id, day) key, so invalid rows never share a key with
+    valid ones. ``reason`` is null for a valid document, else why it cannot be loaded: 'unparseable',
+    'no_key' (missing or empty ad id) or 'bad_date' (date_start is not a real yyyy-MM-dd date).
+
+    The document is parsed once into a struct column and the fields are read from that column, so each
+    document is tokenized once. Jobs filter on ``valid`` after their dedup or aggregation rather than
+    right here: a filter next to the parse would be pushed below it and parse the text a second time.
     """
-    d = parse_doc(F.col("json"), INSIGHT_SCHEMA)
     parsed = docs.select(
         "seq",
         "report_id",
         F.col("account_id").alias("table_account_id"),
         "fetched_at",
         "json",
+        parse_doc(F.col("json"), INSIGHT_SCHEMA).alias("_d"),
+    )
+    d = F.col("_d")
+    fields = parsed.select(
+        "seq",
+        "report_id",
+        "table_account_id",
+        "fetched_at",
+        "json",
         d["ad_id"].alias("id"),
         d["ad_name"].alias("ad_name"),
         d["adset_id"].alias("adset_id"),
@@ -63,12 +76,18 @@ def parse_insight_docs(docs: DataFrame) -> DataFrame:
         .when(~non_empty(F.col("id")), F.lit("no_key"))
         .otherwise(F.lit("bad_date"))
     )
-    return parsed.withColumn("reason", reason)
+    return fields.withColumn("valid", valid).withColumn("reason", reason)
 
 
 def valid_insight_docs(docs: DataFrame) -> DataFrame:
-    """Loadable insight documents, still one row per input row."""
-    return parse_insight_docs(docs).where(F.col("reason").isNull())
+    """Loadable insight documents, one row per distinct seq (rows with equal seq are copies)."""
+    return parse_insight_docs(docs).dropDuplicates(["seq"]).where(F.col("valid"))
+
+
+def latest_valid_insights(docs: DataFrame) -> DataFrame:
+    """Newest valid document per (ad id, day), still undecoded beyond the parsed fields."""
+    latest = latest_per_key(parse_insight_docs(docs), ["id", "day"], ["seq"])
+    return latest.where(F.col("valid"))
 
 
 def with_metrics(rows: DataFrame) -> DataFrame:
@@ -96,8 +115,7 @@ def current_insights(docs: DataFrame) -> DataFrame:
     The newest valid document per (ad id, day) is chosen before the action map and name parts are
     computed, so superseded versions are never fully decoded.
     """
-    latest = latest_per_key(valid_insight_docs(docs), ["id", "day"], ["seq"])
-    return with_metrics(latest).withColumn("date_start", day_timestamp(F.col("day")))
+    return with_metrics(latest_valid_insights(docs)).withColumn("date_start", day_timestamp(F.col("day")))
 
 
 LOAD_COLUMNS = [
@@ -193,7 +211,7 @@ def insight_quality_counts(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per landing account: valid documents, how many landed more than seven days after their day,
     the worst delay in days and the late share."""
-    valid = valid_insight_docs(read_table(spark, root, INSIGHT_DOCS)).dropDuplicates(["seq"])
+    valid = valid_insight_docs(read_table(spark, root, INSIGHT_DOCS))
     delay = F.datediff(utc_date(F.col("fetched_at")), F.col("day"))
     rows = valid.select(F.col("table_account_id").alias("account_id"), delay.alias("delay_days"))
     return (
@@ -209,7 +227,7 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def restatement_deltas(spark: SparkSession, root: str) -> DataFrame:
     """For each (ad, day) delivered more than once: versions, first and last spend and installs."""
-    valid = valid_insight_docs(read_table(spark, root, INSIGHT_DOCS)).dropDuplicates(["seq"])
+    valid = valid_insight_docs(read_table(spark, root, INSIGHT_DOCS))
     rows = valid.select(
         "id",
         "day",
@@ -238,9 +256,10 @@ def report_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per report: documents received, valid ones, distinct ad days and how many are current."""
     parsed = parse_insight_docs(read_table(spark, root, INSIGHT_DOCS))
     per_seq = parsed.dropDuplicates(["seq"])
-    valid = per_seq.where(F.col("reason").isNull())
-    winners = latest_per_key(valid.select("seq", "id", "day"), ["id", "day"], ["seq"]).select(
-        "seq", F.lit(True).alias("is_current")
+    winners = (
+        latest_per_key(per_seq.select("seq", "id", "day", "valid"), ["id", "day"], ["seq"])
+        .where(F.col("valid"))
+        .select("seq", F.lit(True).alias("is_current"))
     )
     marked = per_seq.join(winners, "seq", "left")
     is_valid = F.col("reason").isNull()

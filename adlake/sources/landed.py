@@ -21,6 +21,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, balance: bool = True) -> DataFrame:
+    """Read one landed table from ``root``.
+
+    With ``balance``, a scan that yields fewer partitions than the cluster's default parallelism (a small
+    table stored as a few row groups) is spread round-robin over that many partitions, so the JSON parsing
+    that follows uses every core. A large table already scans into many splits and is left as it is,
+    so no extra shuffle is added at scale. Column pruning and filters still reach the scan.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if balance:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
