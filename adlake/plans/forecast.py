@@ -23,12 +23,9 @@ def forecast_from(
 ) -> DataFrame:
     """Forecast ``horizon`` days of spend per account from an (account_id, day, spend) table."""
     daily = daily.select("account_id", "day", F.col("spend").cast("double").alias("spend"))
-    if as_of is None:
-        end = daily.agg(F.max("day").alias("end"))
-    else:
-        end = daily.sparkSession.range(1).select(F.to_date(F.lit(as_of)).alias("end"))
-    # One row: the last day of history. Broadcasting it is safe by construction.
-    accounts = daily.select("account_id").distinct().crossJoin(F.broadcast(end))
+    # The last day of history: a scalar subquery, or the given date.
+    end = daily.agg(F.max("day")).scalar() if as_of is None else F.to_date(F.lit(as_of))
+    accounts = daily.select("account_id").distinct().withColumn("end", end)
     grid = accounts.select(
         "account_id", "end", F.explode(F.sequence(F.date_sub("end", history - 1), F.col("end"))).alias("day")
     )

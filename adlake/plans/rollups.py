@@ -109,15 +109,14 @@ def cpi_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000)
 def heavy_spend_accounts_approx(spark: SparkSession, root: str, min_share: float = 0.05) -> DataFrame:
     """Accounts whose share of total spend is at least ``min_share``.
 
-    Per-account spend is an exact distributed aggregate; the total is a one-row aggregate of that
-    result, joined back as a single-row broadcast (its size is one row by construction).
+    Per-account spend is an exact distributed aggregate; the total is a scalar subquery over that
+    result, so each row is divided by one value without any join.
     """
     cur = _current(spark, root)
     per_account = cur.groupBy("account_id").agg(spend_sum().cast("double").alias("spend_estimate"))
-    total = per_account.agg(F.sum("spend_estimate").alias("total"))
+    total = per_account.agg(F.sum("spend_estimate")).scalar()
     return (
-        per_account.crossJoin(F.broadcast(total))
-        .withColumn("share", F.when(F.col("total") > 0, F.col("spend_estimate") / F.col("total")))
+        per_account.withColumn("share", F.when(total > 0, F.col("spend_estimate") / total))
         .where(F.col("share") >= min_share)
         .select("account_id", "spend_estimate", "share")
     )
