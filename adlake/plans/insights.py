@@ -8,7 +8,7 @@ insert-or-replace upserts in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.actions import (
@@ -191,8 +191,8 @@ def insight_quality_counts(spark: SparkSession, root: str) -> DataFrame:
         F.first("spend_text").alias("spend_text"),
         F.count(F.lit(1)).alias("copies"),
     )
-    latest = per_seq.where(F.col("reason").isNull()).groupBy("id", "day").agg(F.max("seq").alias("top_seq"))
-    marked = per_seq.join(latest, ["id", "day"], "left")
+    # Validity depends only on (id, day), so the top seq of a valid key is a window max over that key.
+    marked = per_seq.withColumn("top_seq", F.max("seq").over(Window.partitionBy("id", "day")))
     valid = F.col("reason").isNull()
     code = ad_name_parts(F.col("ad_name"))["code"]
     return marked.groupBy("account_id").agg(
@@ -256,12 +256,8 @@ def report_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per report: documents received, valid ones, distinct ad days and how many are current."""
     parsed = parse_insight_docs(read_table(spark, root, INSIGHT_DOCS))
     per_seq = parsed.dropDuplicates(["seq"])
-    winners = (
-        latest_per_key(per_seq.select("seq", "id", "day", "valid"), ["id", "day"], ["seq"])
-        .where(F.col("valid"))
-        .select("seq", F.lit(True).alias("is_current"))
-    )
-    marked = per_seq.join(winners, "seq", "left")
+    top = F.max("seq").over(Window.partitionBy("id", "day"))
+    marked = per_seq.withColumn("is_current", F.col("valid") & (F.col("seq") == top))
     is_valid = F.col("reason").isNull()
     return marked.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("received"),

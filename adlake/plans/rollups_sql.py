@@ -37,18 +37,20 @@ SELECT account_id, CAST(rank AS INTEGER) AS rank, id, installs, spend FROM (
 SPEND_SPIKES_SQL = _WITH + r""",
 d AS (SELECT account_id, day, CAST(sum(coalesce(spend, 0)) AS DECIMAL(28,2)) AS spend FROM cur GROUP BY 1, 2),
 b AS (
-  SELECT a.account_id, a.day, a.spend,
-         CAST(coalesce((SELECT sum(p.spend) FROM d p WHERE p.account_id IS NOT DISTINCT FROM a.account_id
-                          AND p.day BETWEEN a.day - 7 AND a.day - 1), 0) AS DOUBLE) / 7.0 AS baseline
-  FROM d a
+  SELECT account_id, day, spend,
+         CAST(coalesce(sum(spend) OVER (PARTITION BY account_id ORDER BY day
+                       RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING), 0) AS DOUBLE) / 7.0 AS baseline
+  FROM d
 )
 SELECT account_id, day, spend, baseline, CAST(spend AS DOUBLE) / baseline AS ratio
 FROM b WHERE baseline > 0 AND CAST(spend AS DOUBLE) > 3 * baseline
 """
 
 ROLLING_AD_SPEND_SQL = _WITH + r"""
-SELECT a.id, a.day, CAST(count(*) AS INTEGER) AS days_7d,
-       CAST(sum(coalesce(b.spend, 0)) AS DECIMAL(28,2)) AS spend_7d, sum(b.installs) AS installs_7d
-FROM cur a JOIN cur b ON a.id = b.id AND b.day BETWEEN a.day - 6 AND a.day
-GROUP BY a.id, a.day
+SELECT id, day,
+       CAST(count(*) OVER w AS INTEGER) AS days_7d,
+       CAST(sum(coalesce(spend, 0)) OVER w AS DECIMAL(28,2)) AS spend_7d,
+       sum(installs) OVER w AS installs_7d
+FROM cur
+WINDOW w AS (PARTITION BY id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
