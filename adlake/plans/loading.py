@@ -85,3 +85,35 @@ def intern_specs(spark: SparkSession, adset_docs: DataFrame, dictionary_path: st
         raise SpecCollision("two different targeting specs share an id")
     staged.write.mode("append").parquet(dictionary_path)
     return spark.read.parquet(dictionary_path)
+
+
+def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, dead_letter_path: str, staging_root: str) -> None:
+    """Upsert one batch of polled entity documents into the stored entity table, keyed by (feed, id).
+
+    The newest valid document per key replaces the stored one, and its content fingerprint is stored with
+    it, so a later poll can be compared without re-reading old documents. Entities missing from the batch
+    keep their row; nothing is deleted. Unparseable documents and documents without an id are appended to
+    the dead letters.
+    """
+    from adlake.functions.fingerprint import json_fingerprint
+    from adlake.operators.latest import latest_per_key
+    from adlake.operators.upsert import upsert_by_key
+    from adlake.plans.entities import entity_dead_letters, parse_entity_docs
+
+    batch = batch.persist()
+    try:
+        entity_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
+        latest = latest_per_key(parse_entity_docs(batch), ["feed", "id"], ["seq"]).where(F.col("valid"))
+        rows = latest.select(
+            "feed",
+            "id",
+            "seq",
+            F.col("table_account_id").alias("account_id"),
+            "snapshot",
+            "fetched_at",
+            "json",
+            json_fingerprint(F.col("json")).alias("fingerprint"),
+        )
+        upsert_by_key(spark, rows, table_path, ["feed", "id"], "seq", staging_root)
+    finally:
+        batch.unpersist()

@@ -60,3 +60,19 @@ def test_spec_dictionary_ids_are_stable_across_batches(spark):
     assert intern_specs(spark, docs, path, os.path.join(base, "staging")).count() == len(after)
     whole = entities.spec_dictionary_from(docs)
     assert whole.count() == len(after)
+
+
+def test_entity_polls_upserted_one_by_one_equal_current_state(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("odd"), "entity_docs.parquet"))
+    base = tempfile.mkdtemp(prefix="entities-")
+    from adlake.plans.loading import sync_entity_batch
+
+    table = os.path.join(base, "entities")
+    for snap in sorted(r[0] for r in docs.select("snapshot").distinct().collect()):
+        sync_entity_batch(spark, docs.where(F.col("snapshot") == snap), table, os.path.join(base, "dead"), os.path.join(base, "staging"))
+    # Replaying the first poll changes nothing: newer rows keep winning.
+    sync_entity_batch(spark, docs.where(F.col("snapshot") == 1), table, os.path.join(base, "dead"), os.path.join(base, "staging"))
+    cols = ["feed", "id", "seq", "account_id", "snapshot", "fetched_at", "json"]
+    got = rows_of(spark.read.parquet(table).select(*cols))
+    expected = rows_of(entities.current_entities(spark, data_dir("odd")).select(*cols))
+    assert got == expected
