@@ -5,8 +5,8 @@ accounts runs in parallel on the executors while each account's pages are read i
 (the function that sends one request) is injected, which keeps network access, credentials and API version
 out of the library and lets tests replay canned pages.
 
-``fetch_api_pages`` replays the landed ``api_replies`` through the pager, one request per group, so the
-pager's decisions can be checked against what was recorded. ``lookup_entities`` and ``submit_reports``
+``fetch_api_pages`` replays the landed ``api_replies`` through the pager's rules (``adlake.sources.replay``),
+so the pager's decisions can be checked against what was recorded. ``lookup_entities`` and ``submit_reports``
 call the API once per row from ``mapInPandas`` tasks and return one status per row.
 """
 
@@ -24,7 +24,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from adlake.functions.shipping import ship_by_value
 from adlake.sources.landed import API_REPLIES, read_table
-from adlake.sources.pager import Reply, Transport, page_through, replay_transport
+from adlake.sources.pager import Reply, Transport, page_through
+from adlake.sources.replay import replay_pages
 
 ship_by_value(__name__)
 
@@ -101,49 +102,8 @@ def api_source(transport_factory, name: str = "adlake_api") -> type[DataSource]:
     return ApiSource
 
 
-REPLAY_SCHEMA = (
-    "request_id string, account_id string, feed string, call int, page_limit int, recorded_limit int, "
-    "pos int, id string, outcome string, error string"
-)
-
-
-def _replay_request(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("reply_id")
-    replies = [Reply(int(s), c, b) for s, c, b in zip(pdf["http_status"], pdf["content_type"], pdf["body"])]
-    recorded = list(pdf["page_limit"])
-    first = pdf.iloc[0]
-    result = page_through(replay_transport(replies), str(first["feed"]), {}, int(recorded[0]))
-    base = {"request_id": first["request_id"], "account_id": first["account_id"], "feed": first["feed"]}
-    if result.error is not None or not result.rows:
-        return pd.DataFrame(
-            [dict(base, call=result.calls - 1, page_limit=result.limits[-1],
-                  recorded_limit=recorded[min(result.calls, len(recorded)) - 1], pos=None, id=None,
-                  outcome=result.outcome, error=result.error)],
-            columns=REPLAY_COLUMNS,
-        )
-    out = []
-    for call, limit, pos, item in result.rows:
-        try:
-            parsed = json.loads(item)
-            item_id = parsed.get("id") if isinstance(parsed, dict) else None
-        except ValueError:
-            item_id = None
-        out.append(dict(base, call=call, page_limit=limit, recorded_limit=recorded[call] if call < len(recorded) else None,
-                        pos=pos, id=None if item_id is None else str(item_id), outcome=result.outcome, error=None))
-    return pd.DataFrame(out, columns=REPLAY_COLUMNS)
-
-
-REPLAY_COLUMNS = ["request_id", "account_id", "feed", "call", "page_limit", "recorded_limit", "pos", "id", "outcome", "error"]
-
-
-def replay_pages(replies: DataFrame) -> DataFrame:
-    """Run the pager over recorded replies, one group per request, in reply order."""
-    cols = replies.select("reply_id", "request_id", "account_id", "feed", "page_limit", "http_status", "content_type", "body")
-    return cols.groupBy("request_id").applyInPandas(_replay_request, REPLAY_SCHEMA)
-
-
 def fetch_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Page through every recorded API request with the pager: rows read, page sizes used and outcome."""
+    """Page through every recorded API request with the pager's rules: rows read, page sizes used and outcome."""
     return replay_pages(read_table(spark, root, API_REPLIES))
 
 

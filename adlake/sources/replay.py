@@ -1,0 +1,154 @@
+"""Replaying landed API replies through the pager's rules, as DataFrame operations.
+
+Each recorded reply answers one call of a paged request, in ``reply_id`` order. The pager's decisions
+depend only on a few facts per reply (its kind, whether an error asks for a smaller page, how many
+items it holds and whether its paging continues), so the rules of ``adlake.sources.pager`` become prefix
+counts in a window over those small per-reply rows:
+
+* the page size of call i is the first call's size halved once per overload error before it;
+* an overload error shrinks only while that size is above 1, any other error stops the request as
+  failed, and the seventh unreadable reply stops it as failed;
+* a page stops the request as complete when its data is not a list, is empty, or has no cursor or
+  offset to continue with;
+* a request whose replies run out before a stop failed with a connection error.
+
+Item ids are decoded from the bodies separately and joined to the accepted replies on ``reply_id``, so
+no body is shuffled by request and a request with very many pages never lands in one group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adlake.sources.replies import MAX_ATTEMPTS, SHRINK_MESSAGE_PREFIXES, reply_kind
+
+REPLAY_COLUMNS = ["request_id", "account_id", "feed", "call", "page_limit", "recorded_limit", "pos", "id", "outcome", "error"]
+
+EXHAUSTED_ERROR = "connection: no more recorded replies"
+UNREADABLE_ERROR = "unreadable reply"
+
+
+def _is_string(v: Column) -> Column:
+    return F.schema_of_variant(v) == "STRING"
+
+
+def reply_controls(replies: DataFrame) -> DataFrame:
+    """One small row per reply with what the pager needs to decide on it."""
+    body = F.col("body")
+    v = F.try_parse_json(body)
+    kind = reply_kind(body, F.col("content_type"))
+    data = F.try_variant_get(v, "$.data", "array<variant>")
+    # An error's message: its ``message`` field, or the error itself when it is plain text.
+    message = F.coalesce(F.try_variant_get(v, "$.error.message", "string"), F.try_variant_get(v, "$.error", "string"))
+    overload = F.lit(False)
+    for prefix in SHRINK_MESSAGE_PREFIXES:
+        overload = overload | F.coalesce(message.startswith(prefix), F.lit(False))
+    after = F.try_variant_get(v, "$.paging.cursors.after", "variant")
+    next_link = F.try_variant_get(v, "$.paging.next", "variant")
+    offset = F.try_parse_url(F.try_variant_get(next_link, "$", "string"), F.lit("QUERY"), F.lit("offset"))
+    continues = (
+        (F.size(data) > 0)
+        & (
+            (_is_string(after) & (F.try_variant_get(after, "$", "string") != ""))
+            | (_is_string(next_link) & (F.coalesce(offset, F.lit("")) != ""))
+        )
+    )
+    return replies.select(
+        "reply_id",
+        "request_id",
+        "account_id",
+        "feed",
+        "page_limit",
+        kind.alias("kind"),
+        F.when(kind == "error", F.coalesce(message, F.lit(""))).alias("message"),
+        ((kind == "error") & overload).alias("overload"),
+        F.when(kind == "row", F.coalesce(F.size(data), F.lit(1))).alias("items"),
+        F.coalesce((kind == "row") & continues, F.lit(False)).alias("continues"),
+    )
+
+
+def reply_decisions(controls: DataFrame) -> DataFrame:
+    """Per reply: its call number, the page size used, whether the request stops there, and the
+    request's outcome, error and item total over the replies it accepts."""
+    w = Window.partitionBy("request_id").orderBy("reply_id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("request_id")
+    limit = F.expr("shiftright(initial_limit, shrinks_before)")
+    stepped = controls.select(
+        "*",
+        (F.row_number().over(w) - 1).cast("int").alias("call"),
+        F.first("page_limit").over(upto).alias("initial_limit"),
+        F.first("account_id").over(upto).alias("first_account_id"),
+        F.first("feed").over(upto).alias("first_feed"),
+        F.coalesce(F.sum(F.col("overload").cast("int")).over(before), F.lit(0)).alias("shrinks_before"),
+        F.sum((F.col("kind") == "unreadable").cast("int")).over(upto).alias("unreadable_so_far"),
+    ).withColumn("limit", limit)
+    stops = (
+        ((F.col("kind") == "error") & ~(F.col("overload") & (F.col("limit") > 1)))
+        | ((F.col("kind") == "unreadable") & (F.col("unreadable_so_far") >= MAX_ATTEMPTS))
+        | ((F.col("kind") == "row") & ~F.col("continues"))
+    )
+    stepped = stepped.withColumn("stops", stops).withColumn(
+        "stop_call", F.min(F.when(F.col("stops"), F.col("call"))).over(whole)
+    )
+    at_stop = F.col("call") == F.col("stop_call")
+    stop_kind = F.max(F.when(at_stop, F.col("kind"))).over(whole)
+    stop_error = F.max(
+        F.when(at_stop & (F.col("kind") == "error"), F.col("message"))
+        .when(at_stop & (F.col("kind") == "unreadable"), F.lit(UNREADABLE_ERROR))
+    ).over(whole)
+    outcome = F.when(F.col("stop_kind") == "row", F.lit("complete")).otherwise(F.lit("failed"))
+    accepted = (F.col("kind") == "row") & (F.col("call") <= F.col("stop_call"))
+    return (
+        stepped.withColumn("stop_kind", stop_kind)
+        .withColumn("outcome", outcome)
+        .withColumn("error", F.when(F.col("stop_call").isNull(), F.lit(EXHAUSTED_ERROR)).otherwise(stop_error))
+        .withColumn("accepted", accepted & (F.col("outcome") == "complete"))
+        .withColumn("accepted_items", F.sum(F.when(F.col("accepted"), F.col("items")).otherwise(0)).over(whole))
+        .withColumn("replies", F.count(F.lit(1)).over(whole))
+        .withColumn("total_shrinks", F.sum(F.col("overload").cast("int")).over(whole))
+    )
+
+
+def reply_item_ids(replies: DataFrame) -> DataFrame:
+    """(reply_id, pos, id) of every item of every page reply: data elements, or the body itself."""
+    v = F.try_parse_json(F.col("body"))
+    data = F.try_variant_get(v, "$.data", "array<variant>")
+    one = F.array(F.struct(F.lit(0).alias("pos"), F.try_variant_get(v, "$.id", "string").alias("id")))
+    items = F.when(data.isNotNull(), F.transform(data, lambda x, i: F.struct(i.alias("pos"), F.try_variant_get(x, "$.id", "string").alias("id")))).otherwise(one)
+    pages = replies.where(reply_kind(F.col("body"), F.col("content_type")) == "row")
+    return pages.select("reply_id", F.explode(items).alias("e")).select("reply_id", F.col("e.pos").cast("int").alias("pos"), "e.id")
+
+
+def replay_pages(replies: DataFrame) -> DataFrame:
+    """Run the pager's rules over recorded replies: one row per item a completed request returns, or
+    one summary row for a request that failed or completed without items."""
+    decided = reply_decisions(reply_controls(replies))
+    base = [
+        "request_id",
+        F.col("first_account_id").alias("account_id"),
+        F.col("first_feed").alias("feed"),
+    ]
+    summary_at = F.when(F.col("stop_call").isNull(), F.col("call") == F.col("replies") - 1).otherwise(F.col("call") == F.col("stop_call"))
+    summaries = decided.where(((F.col("outcome") == "failed") | (F.col("accepted_items") == 0)) & summary_at).select(
+        *base,
+        F.when(F.col("stop_call").isNull(), F.col("replies")).otherwise(F.col("call")).cast("int").alias("call"),
+        F.when(F.col("stop_call").isNull(), F.expr("shiftright(initial_limit, total_shrinks)"))
+        .otherwise(F.col("limit"))
+        .alias("page_limit"),
+        F.col("page_limit").alias("recorded_limit"),
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("id"),
+        "outcome",
+        F.when(F.col("outcome") == "failed", F.col("error")).alias("error"),
+    )
+    accepted = decided.where(F.col("accepted") & (F.col("items") > 0)).select(
+        "reply_id", *base, "call", F.col("limit").alias("page_limit"), F.col("page_limit").alias("recorded_limit"), "outcome"
+    )
+    rows = accepted.join(reply_item_ids(replies), "reply_id").select(
+        "request_id", "account_id", "feed", "call", "page_limit", "recorded_limit", "pos", "id", "outcome",
+        F.lit(None).cast("string").alias("error"),
+    )
+    return rows.unionByName(summaries.select(*REPLAY_COLUMNS))
