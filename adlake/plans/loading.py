@@ -14,6 +14,7 @@ from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import table_exists, upsert_by_day
 from adlake.plans.entities import valid_entity_docs, with_targeting
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
+from adlake.plans.report_runs import job_events
 
 
 def load_insight_batch(
@@ -38,9 +39,7 @@ def load_insight_batch(
         insight_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
         rows = current_insights(batch).select(*LOAD_COLUMNS, "seq", "day")
         touched = upsert_by_day(spark, rows, table_path, ["id", "date_start"], "seq", "day", staging_root)
-        written = batch.select("report_id", F.col("account_id")).distinct().select(
-            "report_id", "account_id", F.lit("written").alias("event"), F.current_timestamp().alias("ts")
-        )
+        written = job_events(batch.select("report_id", "account_id").distinct(), F.lit("written"))
         written.write.mode("append").parquet(job_events_path)
         return touched
     finally:
