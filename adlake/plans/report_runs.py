@@ -71,19 +71,40 @@ def submit_planned_reports(
 FETCH_SCHEMA = "report_id string, account_id string, call int, pos int, json string, error string"
 
 
-def fetch_report_rows(reports: DataFrame, transport_factory, page_limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+# A completed report's rows are read in up to six attempts, waiting 5 s after the first failure and
+# 30 s after each later one.
+REPORT_FETCH_ATTEMPTS = 6
+REPORT_FETCH_WAITS = (5.0, 30.0)
+
+
+def fetch_report_rows(
+    reports: DataFrame,
+    transport_factory,
+    page_limit: int = DEFAULT_PAGE_LIMIT,
+    attempts: int = REPORT_FETCH_ATTEMPTS,
+    waits: tuple[float, float] = REPORT_FETCH_WAITS,
+) -> DataFrame:
     """Page through the rows of each report in ``reports`` (report_id, account_id).
 
-    One row per fetched element; a report whose paging fails gives one row with its error and no
-    elements, so it can be fetched again later.
+    A report whose paging fails is read again from its first page, up to ``attempts`` times, waiting
+    ``waits[0]`` seconds after the first failure and ``waits[1]`` after each later one. One row per
+    fetched element; a report that still fails gives one row with its last error and no elements, so
+    it can be fetched again later.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import time
+
         transport = transport_factory()
         for pdf in batches:
             out = []
             for report_id, account_id in zip(pdf["report_id"], pdf["account_id"]):
-                result = page_through(transport, f"{report_id}/insights", {}, page_limit)
+                for attempt in range(attempts):
+                    result = page_through(transport, f"{report_id}/insights", {}, page_limit)
+                    if result.error is None:
+                        break
+                    if attempt + 1 < attempts:
+                        time.sleep(waits[0] if attempt == 0 else waits[1])
                 if result.error is not None:
                     out.append((report_id, account_id, None, None, None, result.error))
                     continue
@@ -95,7 +116,13 @@ def fetch_report_rows(reports: DataFrame, transport_factory, page_limit: int = D
 
 
 def fetch_completed_reports(
-    spark: SparkSession, matched: DataFrame, transport_factory, landing_path: str, fetches_path: str
+    spark: SparkSession,
+    matched: DataFrame,
+    transport_factory,
+    landing_path: str,
+    fetches_path: str,
+    attempts: int = REPORT_FETCH_ATTEMPTS,
+    waits: tuple[float, float] = REPORT_FETCH_WAITS,
 ) -> DataFrame:
     """Fetch the rows of every matched, not yet written report once and land them as insight documents.
 
@@ -107,7 +134,7 @@ def fetch_completed_reports(
     todo = matched.where(~F.col("already_written")).select("report_id", "account_id").dropDuplicates(["report_id"])
     run_id = new_run_id()
     path = f"{fetches_path.rstrip('/')}/fetched/run={run_id}"
-    fetch_report_rows(todo, transport_factory).write.mode("errorifexists").parquet(path)
+    fetch_report_rows(todo, transport_factory, attempts=attempts, waits=waits).write.mode("errorifexists").parquet(path)
     fetched = spark.read.parquet(path).where(F.col("error").isNull() & F.col("json").isNotNull())
     start = 0
     if table_exists(spark, landing_path):

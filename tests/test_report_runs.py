@@ -60,7 +60,7 @@ def test_submissions_keep_a_status_per_row_and_log_started_reports(spark, folder
 
 def test_completed_reports_are_fetched_once_and_loaded(spark, folder):
     matched = spark.createDataFrame(
-        [("r1", "act_1", False), ("r1", "act_1", False), ("r2", "act_2", False), ("r3", "act_3", True)],
+        [("r1", "act_1", False), ("r1", "act_1", False), ("r2", "act_2", False), ("r3", "act_3", True), ("r4", "act_4", False)],
         "report_id string, account_id string, already_written boolean",
     )
 
@@ -69,9 +69,17 @@ def test_completed_reports_are_fetched_once_and_loaded(spark, folder):
                 "date_start": day, "date_stop": day, "spend": "1.50", "impressions": "10"}
 
     def factory():
-        # Replies are made up for the test: r1 has two pages, r2 fails, r3 must not be asked for.
+        # Replies are made up for the test: r1 has two pages, r2 always fails, r3 must not be asked
+        # for, r4 fails on the first attempt and then returns one row.
+        tries = {"r4": 0}
+
         def send(request):
             path = request["path"]
+            if path.startswith("r4/"):
+                tries["r4"] += 1
+                if tries["r4"] == 1:
+                    return Reply(400, JSON, json.dumps({"error": {"message": "Report is not ready yet"}}))
+                return Reply(200, JSON, json.dumps({"data": [doc("a9", "2024-01-03")]}))
             if path.startswith("r1/"):
                 if "after" not in request["params"]:
                     return Reply(200, JSON, json.dumps({"data": [doc("a1", "2024-01-01"), doc("a2", "2024-01-01")],
@@ -86,14 +94,19 @@ def test_completed_reports_are_fetched_once_and_loaded(spark, folder):
         "seq", "report_id", "account_id", F.current_timestamp().alias("fetched_at"), "json"
     ).write.parquet(landing)
     fetches = os.path.join(folder, "fetches")
-    landed = fetch_completed_reports(spark, matched, factory, landing, fetches).collect()
-    # The stored fetch results show each report asked for once: r1's three rows once, r2's error once.
-    stored = sorted((r["report_id"], r["call"], r["pos"], r["error"]) for r in spark.read.parquet(os.path.join(fetches, "fetched")).collect())
-    assert stored == [("r1", 0, 0, None), ("r1", 0, 1, None), ("r1", 1, 0, None), ("r2", None, None, "Unsupported get request")]
-    assert len(landed) == 3 and {r["report_id"] for r in landed} == {"r1"}
+    landed = fetch_completed_reports(spark, matched, factory, landing, fetches, waits=(0.0, 0.0)).collect()
+    # The stored fetch results show each report fetched once: r1's three rows, r2's last error, and
+    # r4's row after its retried attempt.
+    stored = sorted(
+        ((r["report_id"], r["call"], r["pos"], r["error"]) for r in spark.read.parquet(os.path.join(fetches, "fetched")).collect()),
+        key=repr,
+    )
+    assert stored == [("r1", 0, 0, None), ("r1", 0, 1, None), ("r1", 1, 0, None),
+                      ("r2", None, None, "Unsupported get request"), ("r4", 0, 0, None)]
+    assert len(landed) == 4 and {r["report_id"] for r in landed} == {"r1", "r4"}
     seqs = [r["seq"] for r in landed]
-    assert len(set(seqs)) == 3 and min(seqs) > 41
-    assert {r["account_id"] for r in landed} == {"1"}
+    assert len(set(seqs)) == 4 and min(seqs) > 41
+    assert {r["account_id"] for r in landed} == {"1", "4"}
 
     table, letters, events = (os.path.join(folder, n) for n in ("insights", "dead", "events"))
     batch = spark.read.parquet(landing).where(F.col("report_id") == "r1")
