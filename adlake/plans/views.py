@@ -108,24 +108,52 @@ def creative_channel_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def targeting_performance_from(inp: Inputs) -> DataFrame:
-    cur = current_insights(inp.insight_docs)
+    """Insight metrics per targeting spec of the insight's ad set, as two aggregations and no join.
+
+    Current ad sets contribute (adset_id, spec_id) rows and insight rows their metrics under their own
+    adset_id; grouping the union by adset_id attaches each ad set's spec to its summed metrics, with
+    partial aggregation before the shuffle, so neither a busy ad set nor the large group of rows without
+    a spec gathers raw rows in one task. A second aggregation by spec gives the report. Each ad set row
+    is distinct after the first step, so counting ad sets needs no distinct.
+    """
+    cur = current_insights(inp.insight_docs).select(
+        "adset_id",
+        F.lit(None).cast("bigint").alias("spec_id"),
+        F.lit(False).alias("is_adset"),
+        F.lit(1).alias("rows"),
+        F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).alias("spend"),
+        "clicks",
+        "installs",
+    )
     adsets = entities.current_ad_sets(inp.entity_docs).select(
-        F.col("id").alias("s_id"), F.col("targeting_spec_id").alias("spec_id")
+        F.col("id").alias("adset_id"),
+        F.col("targeting_spec_id").alias("spec_id"),
+        F.lit(True).alias("is_adset"),
+        F.lit(0).alias("rows"),
+        F.lit(None).cast("decimal(18,2)").alias("spend"),
+        F.lit(None).cast("bigint").alias("clicks"),
+        F.lit(None).cast("bigint").alias("installs"),
     )
-    rows = cur.join(adsets, F.col("adset_id") == F.col("s_id"), "left")
-    per_spec = rows.groupBy("spec_id").agg(
-        F.count_distinct("adset_id").alias("ad_sets"),
-        spend_sum().alias("spend"),
+    per_adset = cur.unionByName(adsets).groupBy("adset_id").agg(
+        F.max("spec_id").alias("spec_id"),
+        F.max("is_adset").alias("is_adset"),
+        F.sum("rows").alias("rows"),
+        F.sum("spend").alias("spend"),
         F.sum("clicks").alias("clicks"),
         F.sum("installs").alias("installs"),
     )
-    first_ids = (
-        adsets.where(F.col("spec_id").isNotNull())
-        .groupBy("spec_id")
-        .agg(F.min("s_id").alias("first_adset_id"))
+    has_rows = F.col("rows") > 0
+    per_spec = per_adset.groupBy("spec_id").agg(
+        F.min(F.when(F.col("is_adset"), F.col("adset_id"))).alias("first_adset_id"),
+        F.count(F.when(has_rows, F.col("adset_id"))).alias("ad_sets"),
+        F.sum("rows").alias("rows"),
+        F.sum("spend").cast("decimal(28,2)").alias("spend"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("installs").alias("installs"),
     )
     return (
-        per_spec.join(first_ids, "spec_id", "left")
+        per_spec.where(F.col("rows") > 0)
+        .withColumn("first_adset_id", F.when(F.col("spec_id").isNotNull(), F.col("first_adset_id")))
         .withColumn("cpi", cost_per_install())
         .select("first_adset_id", "spec_id", "ad_sets", "spend", "clicks", "installs", "cpi")
     )
