@@ -94,13 +94,29 @@ def ad_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def creative_channel_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Spend, installs and cost per install by tracking-link game code and channel of the ad's creative."""
-    rows = performance_rows(Inputs(spark, root))
+    """Spend, installs and cost per install by tracking-link game code and channel of the ad's creative.
+
+    Insight rows are summed per ad before the ad and creative lookups, so the joins see one row per ad
+    instead of one per ad and day, and each ad is counted once without a distinct.
+    """
+    inp = Inputs(spark, root)
+    docs = inp.entity_docs
+    per_ad = current_insights(inp.insight_docs).groupBy("id").agg(
+        spend_sum().alias("spend"),
+        F.sum("installs").alias("installs"),
+    )
+    ads = entities.sync_ads_from(docs).select(F.col("id").alias("a_id"), "creative_id")
+    creatives = entities.sync_creatives_from(docs).select(
+        F.col("id").alias("cr_id"), F.col("code").alias("link_code"), "channel"
+    )
+    rows = per_ad.join(ads, F.col("id") == F.col("a_id"), "left").join(
+        creatives, F.col("creative_id") == F.col("cr_id"), "left"
+    )
     return (
         rows.groupBy("link_code", "channel")
         .agg(
-            F.count_distinct("id").alias("ads"),
-            spend_sum().alias("spend"),
+            F.count(F.lit(1)).alias("ads"),
+            F.sum("spend").cast("decimal(28,2)").alias("spend"),
             F.sum("installs").alias("installs"),
         )
         .withColumn("cpi", cost_per_install())
@@ -175,16 +191,25 @@ def applications_from(inp: Inputs) -> DataFrame:
 
 def platform_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend, clicks and installs by platform (mobile when the ad set promotes a store package),
-    game code and region."""
+    game code and region.
+
+    Insight rows are first summed per (ad set, day, code, region), with partial aggregation before the
+    shuffle, so the ad-set lookup joins those sums rather than every insight row.
+    """
     inp = Inputs(spark, root)
-    cur = current_insights(inp.insight_docs)
+    sums = current_insights(inp.insight_docs).groupBy("adset_id", "day", "code", "region").agg(
+        F.count(F.lit(1)).alias("rows"),
+        spend_sum().alias("spend"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("installs").alias("installs"),
+    )
     adsets = entities.current_ad_sets(inp.entity_docs).select(F.col("id").alias("s_id"), "package")
-    rows = cur.join(adsets, F.col("adset_id") == F.col("s_id"), "left").withColumn(
+    rows = sums.join(adsets, F.col("adset_id") == F.col("s_id"), "left").withColumn(
         "platform", F.when(F.col("package").isNotNull(), F.lit("mobile")).otherwise(F.lit("web"))
     )
     return rows.groupBy("day", "platform", "code", "region").agg(
-        F.count(F.lit(1)).alias("rows"),
-        spend_sum().alias("spend"),
+        F.sum("rows").alias("rows"),
+        F.sum("spend").cast("decimal(28,2)").alias("spend"),
         F.sum("clicks").alias("clicks"),
         F.sum("installs").alias("installs"),
     )
