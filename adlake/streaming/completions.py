@@ -1,8 +1,10 @@
 """Streaming completion webhooks: validated payloads become distinct completed report ids.
 
-Rejected payloads go to dead letters. The per-report earliest arrival is a streaming aggregation (its
-state survives restarts in the checkpoint); each micro-batch's updated rows are merged into the result
-table by report id, so a report id appears there once however many deliveries repeat it.
+Rejected payloads go to dead letters. Payloads arrive in ``received_at`` order, so a report id's first
+delivery is its earliest: each micro-batch keeps the earliest delivery per id in the batch, drops ids that
+earlier batches stored, and writes the rest into its own folder of the result table. A report id appears
+there once however many deliveries repeat it, each batch writes only its new ids, and the checkpoint
+makes a restart resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators.tables import new_run_id
-from adlake.operators.upsert import upsert_by_key
+from adlake.operators.upsert import table_exists
 from adlake.plans.reports import announced_completions, validate_notifications_from
 from adlake.session import checkpoint_root
 from adlake.sources.landed import NOTIFICATIONS
@@ -32,16 +34,19 @@ def stream_completions_into(spark: SparkSession, root: str, base: str, max_files
 
     run_available_now(validated, f"{base}/checkpoint_rejects", reject)
 
-    firsts = announced_completions(validated).groupBy("report_id").agg(
-        F.min("received_at").alias("first_received_at")
-    )
+    announced = announced_completions(validated)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Earliest arrival wins: order by the negated time so the newest-wins upsert keeps the minimum.
-        ordered = batch.withColumn("_order", -F.unix_micros("first_received_at"))
-        upsert_by_key(spark, ordered, table, ["report_id"], "_order", f"{base}/staging")
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        # Each report's earliest delivery in this batch, minus ids stored by earlier batches. Only the
+        # stored id column is read and only this batch's new ids are written, into the batch's own
+        # folder, so a replayed batch replaces its folder instead of adding rows twice.
+        firsts = batch.groupBy("report_id").agg(F.min("received_at").alias("first_received_at"))
+        if table_exists(spark, table):
+            seen = spark.read.parquet(table).where(F.col("batch_id") != batch_id).select("report_id")
+            firsts = firsts.join(seen, "report_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    run_available_now(firsts, f"{base}/checkpoint", merge, output_mode="update")
+    run_available_now(announced, f"{base}/checkpoint", append_new)
     return spark.read.parquet(table).select("report_id", "first_received_at")
 
 
