@@ -1,10 +1,10 @@
-"""Insert-or-replace upserts into Parquet tables partitioned by day.
+"""Insert-or-replace upserts into partitioned Parquet tables.
 
-A batch is merged with the existing rows of the days it touches; the newest version per key wins. The
-merged rows are staged in the shared checkpoint folder and then written over exactly the touched day
-partitions (dynamic partition overwrite), so untouched days are never rewritten. Re-applying a batch, or
-applying batches in any split, gives the same table because the highest ``order_col`` always wins. An
-empty batch changes nothing.
+A batch is merged with the existing rows of the partitions it touches (days of the insight table, feeds
+of the entity table); the newest version per key wins. The merged rows are staged in the shared
+checkpoint folder and then written over exactly the touched partitions (dynamic partition overwrite), so
+untouched partitions are never rewritten. Re-applying a batch, or applying batches in any split, gives the
+same table because the highest ``order_col`` always wins. An empty batch changes nothing.
 """
 
 from __future__ import annotations
@@ -26,47 +26,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def upsert_by_day(
+def upsert_partitioned(
     spark: SparkSession,
     batch: DataFrame,
     table_path: str,
     keys: Sequence[str],
     order_col: str,
-    day_col: str,
+    part_col: str,
     staging_root: str,
 ) -> int:
-    """Merge ``batch`` into the day-partitioned table at ``table_path``; return the touched day count."""
-    touched = [r[0] for r in batch.select(day_col).distinct().collect()]
+    """Merge ``batch`` into the table at ``table_path`` partitioned by ``part_col``; return the number of
+    partitions rewritten. The partition column must be part of the key (or a function of it), so a key's
+    versions always share a partition; its distinct values (days, feeds) are few and listed on the driver."""
+    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not touched:
         return 0
     merged_input = batch
     if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).where(F.col(day_col).isin(touched))
+        existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
         merged_input = existing.unionByName(batch.select(*existing.columns))
     merged = latest_per_key(merged_input, list(keys), [order_col])
     stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-    merged.write.partitionBy(day_col).parquet(stage)
+    merged.write.partitionBy(part_col).parquet(stage)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
+        .partitionBy(part_col)
         .parquet(table_path)
     )
     return len(touched)
-
-
-def upsert_by_key(
-    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], order_col: str, staging_root: str
-) -> None:
-    """Merge ``batch`` into an unpartitioned keyed table (entity tables), newest ``order_col`` winning."""
-    if batch.isEmpty():
-        return
-    merged_input = batch
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path)
-        merged_input = existing.unionByName(batch.select(*existing.columns))
-    merged = latest_per_key(merged_input, list(keys), [order_col])
-    stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-    merged.write.parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(table_path)

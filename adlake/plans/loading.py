@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators.tables import new_run_id
-from adlake.operators.upsert import table_exists, upsert_by_day
+from adlake.operators.upsert import table_exists, upsert_partitioned
 from adlake.plans.entities import valid_entity_docs, with_targeting
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
 from adlake.plans.report_runs import job_events
@@ -38,7 +38,7 @@ def load_insight_batch(
             return 0
         insight_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
         rows = current_insights(batch).select(*LOAD_COLUMNS, "seq", "day")
-        touched = upsert_by_day(spark, rows, table_path, ["id", "date_start"], "seq", "day", staging_root)
+        touched = upsert_partitioned(spark, rows, table_path, ["id", "date_start"], "seq", "day", staging_root)
         written = job_events(batch.select("report_id", "account_id").distinct(), F.lit("written"))
         written.write.mode("append").parquet(job_events_path)
         return touched
@@ -87,7 +87,8 @@ def intern_specs(spark: SparkSession, adset_docs: DataFrame, dictionary_path: st
 
 
 def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, dead_letter_path: str, staging_root: str) -> None:
-    """Upsert one batch of polled entity documents into the stored entity table, keyed by (feed, id).
+    """Upsert one batch of polled entity documents into the stored entity table, keyed by (feed, id) and
+    partitioned by feed, so a batch rewrites only the feeds it holds.
 
     The newest valid document per key replaces the stored one, and its content fingerprint is stored with
     it, so a later poll can be compared without re-reading old documents. Entities missing from the batch
@@ -96,7 +97,6 @@ def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, de
     """
     from adlake.functions.fingerprint import json_fingerprint
     from adlake.operators.latest import latest_per_key
-    from adlake.operators.upsert import upsert_by_key
     from adlake.plans.entities import entity_dead_letters, parse_entity_docs
 
     batch = batch.persist()
@@ -113,6 +113,6 @@ def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, de
             "json",
             json_fingerprint(F.col("json")).alias("fingerprint"),
         )
-        upsert_by_key(spark, rows, table_path, ["feed", "id"], "seq", staging_root)
+        upsert_partitioned(spark, rows, table_path, ["feed", "id"], "seq", "feed", staging_root)
     finally:
         batch.unpersist()

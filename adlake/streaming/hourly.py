@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators.tables import new_run_id
-from adlake.operators.upsert import upsert_by_day
+from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.hourly import collect_hourly_spend_from, hourly_dead_letters
 from adlake.session import checkpoint_root
 from adlake.sources.landed import HOURLY_DOCS
@@ -20,7 +20,7 @@ def stream_hourly_spend_into(spark: SparkSession, root: str, base: str, max_file
         batch = batch.persist()
         hourly_dead_letters(batch).write.mode("overwrite").parquet(f"{base}/dead_letters/batch_id={batch_id}")
         latest = collect_hourly_spend_from(batch, keep_seq=True).withColumn("day", F.to_date("time"))
-        upsert_by_day(spark, latest, table, ["ad_id", "time"], "seq", "day", f"{base}/staging")
+        upsert_partitioned(spark, latest, table, ["ad_id", "time"], "seq", "day", f"{base}/staging")
         batch.unpersist()
 
     run_available_now(landed_stream(spark, root, HOURLY_DOCS, max_files_per_trigger), f"{base}/checkpoint", apply)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.operators.tables import new_run_id
-from adlake.operators.upsert import upsert_by_day
+from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
 from adlake.session import checkpoint_root
 from adlake.sources.landed import INSIGHT_DOCS
@@ -29,7 +29,7 @@ def load_insight_stream(spark: SparkSession, docs_stream: DataFrame, base: str)
             f"{letters}/batch_id={batch_id}"
         )
         rows = current_insights(batch).select(*LOAD_COLUMNS, "seq", "day")
-        upsert_by_day(spark, rows, table, ["id", "date_start"], "seq", "day", f"{base}/staging")
+        upsert_partitioned(spark, rows, table, ["id", "date_start"], "seq", "day", f"{base}/staging")
         batch.unpersist()
 
     run_available_now(docs_stream, f"{base}/checkpoint", apply)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adlake.functions.dates import date_chunks
 from adlake.functions.targeting import INTEGER_FIELDS, ITEM_FIELDS, TARGETING_SCHEMA, spec_key, targeting_clauses
 from adlake.operators.latest import latest_per_key
-from adlake.operators.upsert import upsert_by_day
+from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.views import account_day_totals, refresh_hot_cold
 from tests.compare import spark_rows
 
@@ -114,7 +114,7 @@ def test_upserts_ignore_batch_splits_and_replays(spark, items, cuts):
     batches = [df.where((F.col("seq") >= lo) & (F.col("seq") < hi)) for lo, hi in zip(bounds, bounds[1:])]
     # Apply the batches newest first, then replay the oldest one: the highest seq must still win.
     for b in [*reversed(batches), batches[0]]:
-        upsert_by_day(spark, b, table, ["id", "day"], "seq", "day", staging)
+        upsert_partitioned(spark, b, table, ["id", "day"], "seq", "day", staging)
     expected = latest_per_key(df, ["id", "day"], ["seq"])
     got = spark.read.parquet(table).select(*expected.columns)
     assert sorted(spark_rows(got)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
