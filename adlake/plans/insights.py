@@ -8,7 +8,7 @@ insert-or-replace upserts in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.actions import (
@@ -191,11 +191,9 @@ def insight_quality_counts(spark: SparkSession, root: str) -> DataFrame:
         F.first("spend_text").alias("spend_text"),
         F.count(F.lit(1)).alias("copies"),
     )
-    # Validity depends only on (id, day), so the top seq of a valid key is a window max over that key.
-    marked = per_seq.withColumn("top_seq", F.max("seq").over(Window.partitionBy("id", "day")))
     valid = F.col("reason").isNull()
     code = ad_name_parts(F.col("ad_name"))["code"]
-    return marked.groupBy("account_id").agg(
+    counts = per_seq.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reason") == "unparseable").alias("unparseable"),
         F.count_if(F.col("reason") == "no_key").alias("no_ad_id"),
@@ -203,9 +201,31 @@ def insight_quality_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(valid).alias("valid"),
         F.count_if(valid & code.isNull()).alias("unparsed_name"),
         F.count_if(valid & F.col("spend_text").try_cast("decimal(18,2)").isNull()).alias("no_spend"),
-        F.count_if(valid & (F.col("seq") != F.col("top_seq"))).alias("superseded"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
     )
+    # Every valid (ad, day) has one current row, owned by the account of its highest seq; the other
+    # valid rows are superseded. Per-key aggregates combine map-side, so a key restated many times
+    # never gathers its rows in one task.
+    current = current_owners(per_seq.where(valid), "account_id").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("current")
+    )
+    return counts.join(current, "account_id", "left").select(
+        "account_id",
+        "total",
+        "unparseable",
+        "no_ad_id",
+        "bad_date",
+        "valid",
+        "unparsed_name",
+        "no_spend",
+        (F.col("valid") - F.coalesce(F.col("current"), F.lit(0))).alias("superseded"),
+        "repeated_rows",
+    )
+
+
+def current_owners(valid_rows: DataFrame, owner: str) -> DataFrame:
+    """For each (id, day) of valid per-seq rows, the ``owner`` value of its highest-seq row."""
+    return valid_rows.groupBy("id", "day").agg(F.max_by(owner, "seq").alias(owner))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -256,17 +276,27 @@ def report_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per report: documents received, valid ones, distinct ad days and how many are current."""
     parsed = parse_insight_docs(read_table(spark, root, INSIGHT_DOCS))
     per_seq = parsed.dropDuplicates(["seq"])
-    top = F.max("seq").over(Window.partitionBy("id", "day"))
-    marked = per_seq.withColumn("is_current", F.col("valid") & (F.col("seq") == top))
     is_valid = F.col("reason").isNull()
-    return marked.groupBy("report_id").agg(
+    counts = per_seq.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(is_valid).alias("valid"),
         F.count_distinct(F.when(is_valid, F.struct("id", "day"))).alias("ad_days"),
-        F.count_distinct(F.when(F.col("is_current"), F.struct("id", "day"))).alias("current"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
+    # An ad day is current for the report of its highest-seq valid document.
+    current = current_owners(per_seq.where(is_valid), "report_id").groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("current")
+    )
+    return counts.join(current, "report_id", "left").select(
+        "report_id",
+        "received",
+        "valid",
+        "ad_days",
+        F.coalesce(F.col("current"), F.lit(0).cast("bigint")).alias("current"),
+        "first_fetched_at",
+        "last_fetched_at",
+    )
 
 
 def lookback_days_from(docs: DataFrame, as_of: str, mode: str) -> DataFrame:
