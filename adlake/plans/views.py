@@ -47,9 +47,18 @@ def performance_rows(inp: Inputs) -> DataFrame:
         F.col("id").alias("c_id"), F.col("name").alias("campaign_name")
     )
     adsets = entities.current_ad_sets(docs).select(F.col("id").alias("s_id"), "package")
-    ads = entities.sync_ads_from(docs).select(F.col("id").alias("a_id"), "creative_id")
-    creatives = entities.sync_creatives_from(docs).select(
-        F.col("id").alias("cr_id"), F.col("code").alias("link_code"), "channel"
+    # Ads and their creatives are joined on the entity side, so the insight rows meet one ad table
+    # keyed by ad id instead of being joined again through each row's creative id.
+    ad_dim = (
+        entities.sync_ads_from(docs)
+        .select(F.col("id").alias("a_id"), "creative_id")
+        .join(
+            entities.sync_creatives_from(docs).select(
+                F.col("id").alias("cr_id"), F.col("code").alias("link_code"), "channel"
+            ),
+            F.col("creative_id") == F.col("cr_id"),
+            "left",
+        )
     )
     accounts = entities.sync_accounts_from(docs, inp.business).select(
         F.col("id").alias("acc_id"), F.col("name").alias("account_name"), "corp"
@@ -57,8 +66,7 @@ def performance_rows(inp: Inputs) -> DataFrame:
     j = (
         cur.join(campaigns, F.col("campaign_id") == F.col("c_id"), "left")
         .join(adsets, F.col("adset_id") == F.col("s_id"), "left")
-        .join(ads, F.col("id") == F.col("a_id"), "left")
-        .join(creatives, F.col("creative_id") == F.col("cr_id"), "left")
+        .join(ad_dim, F.col("id") == F.col("a_id"), "left")
         .join(accounts, F.concat(F.lit("act_"), F.col("account_id")) == F.col("acc_id"), "left")
     )
     return j
