@@ -368,6 +368,24 @@ def spec_dictionary_from(docs: DataFrame) -> DataFrame:
     )
 
 
+def spec_id_collisions_from(specs: DataFrame) -> DataFrame:
+    """Spec ids shared by more than one distinct spec key, from rows with spec_key, targeting_spec_id
+    and seq. Two aggregations, both combined map-side; normally empty."""
+    per_key = specs.groupBy("targeting_spec_id", "spec_key").agg(F.min("seq").alias("first_seq"))
+    return (
+        per_key.groupBy(F.col("targeting_spec_id").alias("spec_id"))
+        .agg(F.count(F.lit(1)).alias("spec_keys"), F.min("first_seq").alias("first_seq"))
+        .where(F.col("spec_keys") > 1)
+    )
+
+
+def spec_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of content-derived spec ids: ids that two different targeting specs, over every ad-set
+    document version, would share."""
+    v = valid_entity_docs(_docs(spark, root), "adset").select("id", "seq", "json")
+    return spec_id_collisions_from(with_targeting(v).where(F.col("spec_key").isNotNull()))
+
+
 def targeting_spec_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary of every distinct non-empty targeting spec ever seen, with a content-derived id."""
     return spec_dictionary_from(_docs(spark, root)).select("spec_id", "clauses", "first_seq", "ad_sets")

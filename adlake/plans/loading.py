@@ -15,6 +15,8 @@ from adlake.operators.upsert import table_exists, upsert_partitioned
 from adlake.plans.entities import valid_entity_docs, with_targeting
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
 from adlake.plans.report_runs import job_events
+from adlake.session import checkpoint_root
+from adlake.sources.landed import INSIGHT_DOCS, read_table
 
 
 def load_insight_batch(
@@ -46,6 +48,44 @@ def load_insight_batch(
         batch.unpersist()
 
 
+BATCH_SCHEMA = "batch int, seq_from bigint, seq_to bigint, touched_days int, table_rows bigint"
+
+
+def backfill_insight_batches(spark: SparkSession, docs: DataFrame, base: str, batches: int = 4) -> DataFrame:
+    """Load ``docs`` into the stored insight table under ``base`` in ``batches`` consecutive seq ranges.
+
+    This is how a large landing table is backfilled without one huge upsert: the seq cut points come from
+    an approximate quantile (a few numbers on the driver), and each range goes through
+    ``load_insight_batch`` in seq order, rewriting only the days it touches. Returns one row per batch:
+    its seq range (exclusive lower, inclusive upper bound; null means open), the days it rewrote and
+    the stored table's row count after it.
+    """
+    if batches < 1:
+        raise ValueError("at least one batch is needed")
+    table, letters, events, staging = (f"{base}/{n}" for n in ("insights", "dead_letters", "job_events", "staging"))
+    probs = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(docs.approxQuantile("seq", probs, 0.001))) if probs else []
+    bounds = [None, *[int(c) for c in cuts], None]
+    out = []
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") <= hi)
+        touched = load_insight_batch(spark, docs.where(cond), table, letters, events, staging)
+        rows = spark.read.parquet(table).count() if table_exists(spark, table) else 0
+        out.append((i, lo, hi, touched, rows))
+    return spark.createDataFrame(out, BATCH_SCHEMA)
+
+
+def insight_upsert_batches(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Backfill the landed insight documents in seq-ordered batches into a stored insight table under
+    the checkpoint folder; one row per batch."""
+    base = f"{checkpoint_root(spark)}/insight_upsert_batches/{new_run_id()}"
+    return backfill_insight_batches(spark, read_table(spark, root, INSIGHT_DOCS), base, batches)
+
+
 def read_insight_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored insight table in the load job's column order."""
     return spark.read.parquet(table_path).select(*LOAD_COLUMNS)

@@ -50,6 +50,7 @@ BUILT_IN_JOBS = [
     entities.targeting_spec_dictionary,
     entities.applications,
     entities.entity_hierarchy,
+    entities.spec_id_collisions,
     views.ad_performance,
     views.creative_channel_performance,
     views.targeting_performance,

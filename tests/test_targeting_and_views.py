@@ -194,3 +194,20 @@ def test_change_counts_bruteforce(spark, entity_frame):
         for r in entities.change_counts(spark, data_dir("odd")).collect()
     }
     assert got == expected
+
+
+def test_spec_id_collisions(spark):
+    import hashlib
+
+    root = data_dir("odd")
+    assert entities.spec_id_collisions(spark, root).count() == 0
+    docs = spark.read.parquet(os.path.join(root, "entity_docs.parquet"))
+    v = entities.valid_entity_docs(docs, "adset").select("id", "seq", "json")
+    pairs = entities.with_targeting(v).where(F.col("spec_key").isNotNull()).select("spec_key", "targeting_spec_id").distinct().collect()
+    for key, spec in pairs:
+        assert spec == int(hashlib.sha256(key.encode()).hexdigest()[:15], 16)
+    # Made-up rows: two different keys forced onto one id must be reported, repeats of one key must not.
+    specs = spark.createDataFrame(
+        [("[a]", 7, 5), ("[b]", 7, 3), ("[c]", 8, 1), ("[c]", 8, 2)], "spec_key string, targeting_spec_id bigint, seq bigint"
+    )
+    assert [tuple(r) for r in entities.spec_id_collisions_from(specs).collect()] == [(7, 2, 3)]
