@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.fingerprint import json_fingerprint
+from adlake.operators.latest import latest_per_key
 from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import table_exists, upsert_partitioned
-from adlake.plans.entities import valid_entity_docs, with_targeting
+from adlake.plans.entities import entity_dead_letters, parse_entity_docs, valid_entity_docs, with_targeting
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
 from adlake.plans.report_runs import job_events
 from adlake.session import checkpoint_root
-from adlake.sources.landed import INSIGHT_DOCS, read_table
+from adlake.sources.landed import ENTITY_DOCS, INSIGHT_DOCS, read_table
 
 
 def load_insight_batch(
@@ -126,7 +128,7 @@ def intern_specs(spark: SparkSession, adset_docs: DataFrame, dictionary_path: st
     return spark.read.parquet(dictionary_path)
 
 
-def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, dead_letter_path: str, staging_root: str) -> None:
+def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, dead_letter_path: str, staging_root: str) -> list:
     """Upsert one batch of polled entity documents into the stored entity table, keyed by (feed, id) and
     partitioned by feed, so a batch rewrites only the feeds it holds.
 
@@ -134,15 +136,15 @@ def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, de
     it, so a later poll can be compared without re-reading old documents. Entities missing from the batch
     keep their row; nothing is deleted. Unparseable documents and documents without an id are appended to
     the dead letters.
-    """
-    from adlake.functions.fingerprint import json_fingerprint
-    from adlake.operators.latest import latest_per_key
-    from adlake.plans.entities import entity_dead_letters, parse_entity_docs
 
+    Returns, per feed, (feed, docs, inserted, replaced, unchanged): the batch's valid documents, and of its
+    keys those new to the table, those whose newer document changes the stored content, and the rest.
+    """
     batch = batch.persist()
     try:
         entity_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
-        latest = latest_per_key(parse_entity_docs(batch), ["feed", "id"], ["seq"]).where(F.col("valid"))
+        parsed = parse_entity_docs(batch)
+        latest = latest_per_key(parsed, ["feed", "id"], ["seq"]).where(F.col("valid"))
         rows = latest.select(
             "feed",
             "id",
@@ -153,6 +155,56 @@ def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, de
             "json",
             json_fingerprint(F.col("json")).alias("fingerprint"),
         )
+        stats = _change_stats(spark, parsed.where(F.col("valid")), rows, table_path)
         upsert_partitioned(spark, rows, table_path, ["feed", "id"], "seq", "feed", staging_root)
+        return stats
     finally:
         batch.unpersist()
+
+
+def _change_stats(spark: SparkSession, valid: DataFrame, rows: DataFrame, table_path: str) -> list:
+    """Per feed of a batch, before it is upserted: valid documents, and keys inserted, replaced, unchanged."""
+    if table_exists(spark, table_path):
+        stored = spark.read.parquet(table_path).select(
+            "feed", "id", F.col("fingerprint").alias("stored_fp"), F.col("seq").alias("stored_seq")
+        )
+        compared = rows.join(stored, ["feed", "id"], "left")
+    else:
+        compared = rows.withColumn("stored_fp", F.lit(None).cast("string")).withColumn(
+            "stored_seq", F.lit(None).cast("bigint")
+        )
+    new = F.col("stored_seq").isNull()
+    changed = ~new & (F.col("seq") > F.col("stored_seq")) & ~F.col("fingerprint").eqNullSafe(F.col("stored_fp"))
+    keys = compared.groupBy("feed").agg(
+        F.count_if(new).alias("inserted"),
+        F.count_if(changed).alias("replaced"),
+        F.count_if(~new & ~changed).alias("unchanged"),
+    )
+    docs = valid.groupBy("feed").agg(F.count_distinct("seq").alias("docs"))
+    joined = docs.join(keys, "feed").orderBy("feed").collect()
+    return [(r["feed"], r["docs"], r["inserted"], r["replaced"], r["unchanged"]) for r in joined]
+
+
+POLL_SCHEMA = "snapshot int, feed string, docs bigint, inserted bigint, replaced bigint, unchanged bigint"
+
+
+def backfill_entity_polls(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Upsert every poll of ``docs`` in snapshot order into the stored entity table under ``base``.
+
+    Each poll is one batch, as when polls arrive one by one; the poll numbers (few) are listed on the
+    driver. Returns one row per poll and feed with the counts ``sync_entity_batch`` reports.
+    """
+    table, letters, staging = (f"{base}/{n}" for n in ("entities", "dead_letters", "staging"))
+    polls = sorted(r[0] for r in docs.select("snapshot").distinct().collect())
+    out = []
+    for snap in polls:
+        for stats in sync_entity_batch(spark, docs.where(F.col("snapshot") == snap), table, letters, staging):
+            out.append((snap, *stats))
+    return spark.createDataFrame(out, POLL_SCHEMA)
+
+
+def entity_upsert_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert each poll of the landed entity documents into a stored entity table under the checkpoint
+    folder; rows inserted, replaced and unchanged per poll and feed."""
+    base = f"{checkpoint_root(spark)}/entity_upsert_batches/{new_run_id()}"
+    return backfill_entity_polls(spark, read_table(spark, root, ENTITY_DOCS), base)

@@ -92,3 +92,51 @@ def test_backfill_in_batches_equals_one_shot_load(spark):
     expected = rows_of(insights.load_daily_insights_from(docs))
     assert rows_of(read_insight_table(spark, os.path.join(base, "insights"))) == expected
     assert report[-1]["table_rows"] == len(expected)
+
+
+def test_entity_poll_counts_bruteforce(spark):
+    import json
+
+    import pandas as pd
+
+    from adlake.functions.fingerprint import fingerprint_text
+    from adlake.plans.loading import backfill_entity_polls
+
+    frame = pd.read_parquet(os.path.join(data_dir("odd"), "entity_docs.parquet"))
+
+    def doc_id(text):
+        try:
+            d = json.loads(text)
+        except ValueError:
+            return None
+        i = d.get("id") if isinstance(d, dict) else None
+        return None if i is None or i == "" else str(i)
+
+    frame["id"] = frame["json"].map(doc_id)
+    frame = frame[frame["id"].notna()]
+    stored: dict = {}
+    expected = {}
+    for snap in sorted(frame["snapshot"].unique()):
+        poll = frame[frame["snapshot"] == snap]
+        newest = poll.sort_values("seq").groupby(["feed", "id"]).tail(1)
+        for feed, grp in newest.groupby("feed"):
+            counts = [poll[poll["feed"] == feed]["seq"].nunique(), 0, 0, 0]
+            for r in grp.itertuples():
+                fp = fingerprint_text(r.json)
+                old = stored.get((feed, r.id))
+                if old is None:
+                    counts[1] += 1
+                elif r.seq > old[0] and fp != old[1]:
+                    counts[2] += 1
+                else:
+                    counts[3] += 1
+                if old is None or r.seq > old[0]:
+                    stored[(feed, r.id)] = (r.seq, fp)
+            expected[(int(snap), feed)] = counts
+    base = tempfile.mkdtemp(prefix="entity-polls-")
+    got = {(r["snapshot"], r["feed"]): [r["docs"], r["inserted"], r["replaced"], r["unchanged"]]
+           for r in backfill_entity_polls(spark, spark.read.parquet(os.path.join(data_dir("odd"), "entity_docs.parquet")), base).collect()}
+    assert got == expected
+    cols = ["feed", "id", "seq", "json"]
+    final = rows_of(spark.read.parquet(os.path.join(base, "entities")).select(*cols))
+    assert final == rows_of(entities.current_entities(spark, data_dir("odd")).select(*cols))
