@@ -83,7 +83,9 @@ def test_backfill_in_batches_equals_one_shot_load(spark):
 
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "insight_docs.parquet"))
     base = tempfile.mkdtemp(prefix="backfill-")
-    report = sorted(backfill_insight_batches(spark, docs, base, batches=3).collect(), key=lambda r: r["batch"])
+    # A batch size of 4000 rows over the odd table's 11352 rows gives three batches.
+    report = sorted(backfill_insight_batches(spark, docs, base, min_batches=1, rows_per_batch=4000).collect(), key=lambda r: r["batch"])
+    assert len(report) == 3
     assert [r["batch"] for r in report] == list(range(len(report))) and len(report) >= 2
     # The ranges are consecutive and open at both ends, so every seq falls in exactly one batch.
     assert report[0]["seq_from"] is None and report[-1]["seq_to"] is None
