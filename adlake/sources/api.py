@@ -52,8 +52,14 @@ def http_transport(base_url: str, access_token: str, timeout: float = 60.0) -> T
 
 
 class _AccountPartition(InputPartition):
-    def __init__(self, account_id: str):
+    def __init__(self, account_id: str, prefix: str):
         self.account_id = account_id
+        self.prefix = prefix
+
+
+# Options whose names start with this prefix are sent as request parameters, for example
+# ``param.breakdowns`` or ``param.time_range`` for hourly insights.
+PARAM_PREFIX = "param."
 
 
 class _ApiReader(DataSourceReader):
@@ -62,17 +68,20 @@ class _ApiReader(DataSourceReader):
         self.transport_factory = transport_factory
 
     def partitions(self):
+        # ``accounts`` are bare account numbers (paths act_<n>/<edge>); ``parents`` are path prefixes used
+        # as given, such as ``me`` for the visible ad accounts or business ids for their accounts.
         accounts = [a.strip() for a in self.options.get("accounts", "").split(",") if a.strip()]
-        return [_AccountPartition(a) for a in accounts]
+        parents = [p.strip() for p in self.options.get("parents", "").split(",") if p.strip()]
+        return [_AccountPartition(a, f"act_{a}") for a in accounts] + [_AccountPartition(p, p) for p in parents]
 
     def read(self, partition: _AccountPartition):
         edge = self.options["edge"]
         limit = int(self.options.get("limit", ADSET_PAGE_LIMIT if edge == "adsets" else DEFAULT_PAGE_LIMIT))
-        params = {}
+        params = {k[len(PARAM_PREFIX):]: v for k, v in self.options.items() if k.startswith(PARAM_PREFIX)}
         if self.options.get("fields"):
             params["fields"] = self.options["fields"]
         transport = self.transport_factory(self.options)
-        result = page_through(transport, f"act_{partition.account_id}/{edge}", params, limit)
+        result = page_through(transport, f"{partition.prefix}/{edge}", params, limit)
         if result.error is not None:
             # A failed account yields only its error row: rows read before the failure are dropped.
             yield (partition.account_id, edge, None, None, None, None, result.error)
@@ -85,7 +94,11 @@ def api_source(transport_factory, name: str = "adlake_api") -> type[DataSource]:
     """A data source class reading API edges with transports made by ``transport_factory(options)``.
 
     Register it with ``spark.dataSource.register(api_source(factory))`` and read with
-    ``spark.read.format(name).option('edge', 'campaigns').option('accounts', '1,2').load()``.
+    ``spark.read.format(name).option('edge', 'campaigns').option('accounts', '1,2').load()``. The
+    visible ad accounts are ``option('edge', 'adaccounts').option('parents', 'me')``, a business's
+    accounts ``option('edge', 'owned_ad_accounts').option('parents', business_ids)``, and hourly spend
+    ``option('edge', 'insights')`` with ``param.level``, ``param.breakdowns`` and ``param.time_range``.
+    The ``account_id`` column holds the account number, or the parent as given.
     """
 
     class ApiSource(DataSource):

@@ -202,3 +202,28 @@ def test_lookup_and_submit_keep_a_status_per_row(spark):
     ).select("account_id", F.to_date("chunk_from").alias("chunk_from"), F.to_date("chunk_to").alias("chunk_to"))
     out = api.submit_reports(plan, submit_factory).collect()
     assert sorted(r["status"] for r in out) == ["failed", "submitted", "submitted"]
+
+
+def test_data_source_reads_parents_and_passes_parameters(spark):
+    def factory(options):
+        def send(request):
+            # Replies are made up for the test: each path answers with one element naming it.
+            body = {"id": request["path"], "params": sorted(request["params"])}
+            return page([body])
+
+        return send
+
+    spark.dataSource.register(api.api_source(factory, "canned_parents"))
+    df = (
+        spark.read.format("canned_parents")
+        .option("edge", "insights")
+        .option("accounts", "7")
+        .option("parents", "me,900")
+        .option("param.breakdowns", "hourly_stats_aggregated_by_advertiser_time_zone")
+        .option("param.level", "ad")
+        .load()
+    )
+    rows = {r["account_id"]: json.loads(r["item"]) for r in df.collect()}
+    assert set(rows) == {"7", "me", "900"}
+    assert rows["7"]["id"] == "act_7/insights" and rows["me"]["id"] == "me/insights"
+    assert all(v["params"] == ["breakdowns", "level", "limit"] for v in rows.values())
