@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from adlake.plans import entities, hourly, insights, reports
