@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlake.operators.upsert import table_exists
 from adlake.sources.landed import table_path
 
 
@@ -39,3 +40,12 @@ def run_available_now(stream: DataFrame, checkpoint: str, foreach_batch, output_
     error = query.exception()
     if error is not None:
         raise error
+
+
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stream's output table at ``path`` with columns ``schema``; empty when no batch wrote rows
+    (for example when every landed document was invalid)."""
+    empty = spark.createDataFrame([], schema)
+    if table_exists(spark, path):
+        return spark.read.parquet(path).select(*empty.columns)
+    return empty

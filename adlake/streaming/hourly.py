@@ -10,7 +10,9 @@ from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.hourly import collect_hourly_spend_from, hourly_dead_letters
 from adlake.session import checkpoint_root
 from adlake.sources.landed import HOURLY_DOCS
-from adlake.streaming.common import landed_stream, run_available_now
+from adlake.streaming.common import landed_stream, read_result, run_available_now
+
+HOURLY_COLUMNS = "ad_id string, time timestamp_ntz, spend decimal(18,2), install bigint, click bigint"
 
 
 def stream_hourly_spend_into(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,7 +26,7 @@ def stream_hourly_spend_into(spark: SparkSession, root: str, base: str, max_file
         batch.unpersist()
 
     run_available_now(landed_stream(spark, root, HOURLY_DOCS, max_files_per_trigger), f"{base}/checkpoint", apply)
-    return spark.read.parquet(table).select("ad_id", "time", "spend", "install", "click")
+    return read_result(spark, table, HOURLY_COLUMNS)
 
 
 def stream_hourly_spend(spark: SparkSession, root: str) -> DataFrame:

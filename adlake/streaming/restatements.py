@@ -11,7 +11,9 @@ from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
 from adlake.session import checkpoint_root
 from adlake.sources.landed import INSIGHT_DOCS
-from adlake.streaming.common import landed_stream, run_available_now
+from adlake.streaming.common import landed_stream, read_result, run_available_now
+
+RESTATED_COLUMNS = "id string, date_start timestamp_ntz, spend decimal(18,2), clicks bigint, installs bigint, seq bigint"
 
 
 def load_insight_stream(spark: SparkSession, docs_stream: DataFrame, base: str) -> str:
@@ -38,7 +40,7 @@ def load_insight_stream(spark: SparkSession, docs_stream: DataFrame, base: str)
 
 def stream_restatements_into(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     table = load_insight_stream(spark, landed_stream(spark, root, INSIGHT_DOCS, max_files_per_trigger), base)
-    return spark.read.parquet(table).select("id", "date_start", "spend", "clicks", "installs", "seq")
+    return read_result(spark, table, RESTATED_COLUMNS)
 
 
 def stream_restatements(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,21 @@ def test_stream_report_state_equals_batch(spark):
     expected = expected.select(*report_state.LIVE_COLUMNS)
     same(result, expected)
     same(again, expected)
+
+
+def test_stream_of_only_invalid_documents_gives_an_empty_table(spark):
+    import datetime as dt
+
+    # Deliberately broken hourly documents, made up for the test: truncated JSON and a missing ad id.
+    rows = [(1, "1", dt.datetime(2024, 7, 1), '{"ad_id": "5", "spend": "1.0"'), (2, "1", dt.datetime(2024, 7, 1), '{"spend": "2"}')]
+    live = tempfile.mkdtemp(prefix="stream-invalid-")
+    spark.createDataFrame(rows, "seq bigint, account_id string, fetched_at timestamp, json string").coalesce(1).write.parquet(
+        os.path.join(live, "hourly_docs.parquet")
+    )
+    base = tempfile.mkdtemp(prefix="stream-invalid-out-")
+    result = hourly_stream.stream_hourly_spend_into(spark, live, base, 1)
+    assert result.count() == 0
+    assert [f.simpleString() for f in result.schema.fields] == [
+        "ad_id:string", "time:timestamp_ntz", "spend:decimal(18,2)", "install:bigint", "click:bigint"
+    ]
+    assert spark.read.parquet(os.path.join(base, "dead_letters")).count() == 2
