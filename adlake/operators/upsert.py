@@ -46,8 +46,14 @@ def upsert_partitioned(
         existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
         merged_input = existing.unionByName(batch.select(*existing.columns))
     merged = latest_per_key(merged_input, list(keys), [order_col])
+    # Written straight from the keyed shuffle, every task would write one file per partition value it
+    # holds (tasks x days). Spreading each touched partition over a salt of the key instead gives about
+    # ``spark.sql.shuffle.partitions`` files in all, or one per partition value when data is small.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, tasks // len(touched))
+    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread))
     stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-    merged.write.partitionBy(part_col).parquet(stage)
+    merged.repartition(tasks, F.col(part_col), salt).write.partitionBy(part_col).parquet(stage)
     (
         spark.read.parquet(stage)
         .write.mode("overwrite")
