@@ -142,3 +142,27 @@ def test_entity_poll_counts_bruteforce(spark):
     cols = ["feed", "id", "seq", "json"]
     final = rows_of(spark.read.parquet(os.path.join(base, "entities")).select(*cols))
     assert final == rows_of(entities.current_entities(spark, data_dir("odd")).select(*cols))
+
+
+def test_staged_upserts_write_few_files(spark):
+    import datetime as dt
+
+    from adlake.operators.upsert import upsert_partitioned
+
+    # Rows are made up for the test: 40 ads on each of 30 days, spread over many input tasks.
+    rows = [(f"ad{a}", dt.date(2024, 1, 1) + dt.timedelta(d), a * 100 + d) for a in range(40) for d in range(30)]
+    batch = spark.createDataFrame(rows, "id string, day date, seq bigint").repartition(24)
+    base = tempfile.mkdtemp(prefix="upsert-files-")
+    staging = os.path.join(base, "staging")
+    # Keep every shuffle task, as on a cluster with large inputs, instead of letting small data coalesce.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        assert upsert_partitioned(spark, batch, os.path.join(base, "t"), ["id", "day"], "seq", "day", staging) == 30
+    finally:
+        spark.conf.set(key, before)
+    staged = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(staging))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without spreading, every task would write a file for every day it holds (up to tasks x days).
+    assert staged <= max(tasks, 30) + 30
