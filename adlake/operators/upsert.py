@@ -38,27 +38,33 @@ def upsert_partitioned(
     """Merge ``batch`` into the table at ``table_path`` partitioned by ``part_col``; return the number of
     partitions rewritten. The partition column must be part of the key (or a function of it), so a key's
     versions always share a partition; its distinct values (days, feeds) are few and listed on the driver."""
-    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-    if not touched:
-        return 0
-    merged_input = batch
-    if table_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
-        merged_input = existing.unionByName(batch.select(*existing.columns))
-    merged = latest_per_key(merged_input, list(keys), [order_col])
-    # Written straight from the keyed shuffle, every task would write one file per partition value it
-    # holds (tasks x days). Spreading each touched partition over a salt of the key instead gives about
-    # ``spark.sql.shuffle.partitions`` files in all, or one per partition value when data is small.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(1, tasks // len(touched))
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread))
-    stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-    merged.repartition(tasks, F.col(part_col), salt).write.partitionBy(part_col).parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(table_path)
-    )
-    return len(touched)
+    # The batch is read twice (the partitions it touches, then the merge); keeping it avoids deriving it
+    # twice. Callers bound a batch's size (a micro-batch, a backfill batch, one poll).
+    batch = batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+        if not touched:
+            return 0
+        merged_input = batch
+        if table_exists(spark, table_path):
+            existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
+            merged_input = existing.unionByName(batch.select(*existing.columns))
+        merged = latest_per_key(merged_input, list(keys), [order_col])
+        # Written straight from the keyed shuffle, every task would write one file per partition value it
+        # holds (tasks x days). Spreading each touched partition over a salt of the key instead gives about
+        # ``spark.sql.shuffle.partitions`` files in all, or one per partition value when data is small.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = max(1, tasks // len(touched))
+        salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread))
+        stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
+        merged.repartition(tasks, F.col(part_col), salt).write.partitionBy(part_col).parquet(stage)
+        (
+            spark.read.parquet(stage)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_col)
+            .parquet(table_path)
+        )
+        return len(touched)
+    finally:
+        batch.unpersist()
