@@ -31,8 +31,16 @@ from adlake.sources.pager import page_through
 
 ship_by_value(__name__)
 
-def job_events(df: DataFrame, event: Column, range_from: Column | None = None, range_to: Column | None = None,
-               chunk_from: Column | None = None, chunk_to: Column | None = None, error: Column | None = None) -> DataFrame:
+
+def job_events(
+    df: DataFrame,
+    event: Column,
+    range_from: Column | None = None,
+    range_to: Column | None = None,
+    chunk_from: Column | None = None,
+    chunk_to: Column | None = None,
+    error: Column | None = None,
+) -> DataFrame:
     """Rows of the job log (the ``report_events`` layout) from ``df``'s report_id and account_id."""
     null_date = F.lit(None).cast("date")
     return df.select(
