@@ -135,3 +135,9 @@ def test_totals_are_scalar_subqueries_not_joins(spark):
     plan = plan_text(rollups.heavy_spend_accounts_approx(spark, data_dir("sf0.001")))
     tree = plan.split("\n\n")[0]
     assert "Subquery" in plan and "Join" not in tree
+
+
+def test_targeting_performance_needs_no_join(spark):
+    tree = plan_text(views.targeting_performance(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    assert "Join" not in tree and tree.count("HashAggregate") + tree.count("SortAggregate") >= 4
+
