@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlake.llm.storage import new_folder, small_side
 from adlake.llm.words import SPACE_CHARS
 
 WINDOW = 8
@@ -85,7 +86,9 @@ def anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
     longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("word"))))["word"]
     anchors = windows.select(longest.alias("word")).distinct()
     words = docs.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    return docs.join(words.join(anchors, "word", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
+    found = words.join(anchors, "word", "left_semi").select("doc_id").distinct()
+    candidates = small_side(found, f"{new_folder(docs.sparkSession, 'decontamination')}/candidates")
+    return docs.join(candidates, "doc_id", "left_semi")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, consistent: float = 0.5) -> DataFrame:
@@ -119,4 +122,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, consis
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that leak an item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
+    dropped = small_side(leaks, f"{new_folder(docs.sparkSession, 'decontamination')}/dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

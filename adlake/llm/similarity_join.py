@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions.shipping import ship_by_value
 from adlake.llm.components import connected_components
-from adlake.llm.storage import new_folder, stored
+from adlake.llm.storage import new_folder, small_side, stored
 from adlake.llm.words import word_windows
 
 BLOCK_DOCS = 256
@@ -176,7 +176,7 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((node, other) for other in found.tolist())
 
 
-def verified_links(docs: DataFrame, clusters: DataFrame, rule: Rule) -> DataFrame:
+def verified_links(docs: DataFrame, clusters: DataFrame, rule: Rule, folder: str) -> DataFrame:
     """Links (a, b) between documents of one cluster (doc_id, cluster) that connect all linked ones."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +193,11 @@ def verified_links(docs: DataFrame, clusters: DataFrame, rule: Rule) -> DataFram
         return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
-    members = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.join(blocks, "cluster"), "doc_id")
+    members = small_side(clusters.join(blocks, "cluster"), f"{folder}/members")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
     return (
-        members.select("doc_id", "cluster", "blocks", "text")
+        texts.select("doc_id", "cluster", "blocks", "text")
         .mapInArrow(grams, "doc_id long, cluster long, blocks long, grams binary")
         .withColumn("other", other)
         .withColumns({"one": F.least(own, "other"), "two": F.greatest(own, "other")})
@@ -213,9 +214,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # One document stands for all with an equal set.
     equal = sets.where("n_grams > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = sets.select("doc_id", "set_hash").join(equal.where("copies > 1"), "set_hash").where("doc_id > first")
-    single = sets.join(copies.select("doc_id"), "doc_id", "left_anti")
+    single = sets.join(small_side(copies.select("doc_id"), f"{folder}/copies"), "doc_id", "left_anti")
     clusters = with_roots(connected_components(candidate_links(single))).toDF("doc_id", "cluster")
-    links = stored(verified_links(docs, stored(clusters, f"{folder}/clusters"), rule), f"{folder}/links")
+    links = stored(verified_links(docs, clusters, rule, folder), f"{folder}/links")
     found = connected_components(links).toDF("first", "linked")
     groups = equal.join(found, "first", "left").select("set_hash", F.coalesce("linked", "first").alias("component_id"))
     return (
@@ -234,7 +235,8 @@ def with_roots(components: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest id."""
     others = near_duplicates(docs, n, percent).where("doc_id > component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    dropped = small_side(others, f"{new_folder(docs.sparkSession, 'similarity-join')}/dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 ship_by_value(__name__)

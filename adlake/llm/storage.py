@@ -13,6 +13,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake.functions.shipping import ship_by_value
 from adlake.session import checkpoint_root
@@ -29,6 +30,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame, path: str, rows: int = 1_000_000) -> DataFrame:
+    """``table``, of narrow rows, written to ``path`` for a join with far wider rows: broadcast if it turns out
+    to have at most ``rows`` rows, so that the wide rows stay where they are, and joined by a shuffle if not."""
+    written = stored(table, path)
+    return F.broadcast(written) if written.count() <= rows else written
+
+
 def attempt_file(folder: str, suffix: str) -> str:
     """A file name under ``folder`` that no other task attempt uses."""
     return f"{folder}/{uuid.uuid4().hex}{suffix}"
