@@ -5,8 +5,8 @@ and outer punctuation. A document leaks an item when windows of template words a
 document, for enough of the item, and when the values behind the placeholders map consistently: the same
 value of the item always became the same value of the document.
 
-Only documents that hold a distinctive word of some window are reduced to templates: every window of an
-item has its longest plain word as anchor, and a document without any anchor cannot match any window.
+Only documents that can match are reduced to templates: the longest plain word of every window of an item
+is its anchor, and a document that matches a window holds its anchor.
 
 Defined cases: null and empty texts match nothing; items shorter than a window, or made of placeholders
 mostly, cannot be recognised; repeated rows of an id are reported once; documents without an id are not
@@ -51,7 +51,7 @@ def template(text: Column) -> Column:
             F.lower(c["core"]).alias("word"),
             F.when(c["core"].rlike(r"^\p{N}[\p{N}.,]*$"), "<number>")
             .when(F.lower(c["core"]).isin(UNITS), "<unit>")
-            .when(~c["opens"] & c["core"].rlike(r"^\p{Lu}"), "<name>")
+            .when(~c["opens"] & c["core"].rlike(r"^\p{Lu}.*\p{Ll}"), "<name>")
             .alias("kind"),
         ),
     )
@@ -67,11 +67,13 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
     """Windows of the templates of ``texts`` (key, text): key, place, hash, values and plain words.
     A window needs plain words for at least half of its length."""
     reduced = texts.select(key, template(F.col("text")).alias("words"))
-    last = F.size("words") - (WINDOW - 1)
-    places = F.explode(F.when(last > 0, F.sequence(F.lit(1), last))).alias("place")
-    window = reduced.select(key, "words", places).select(key, "place", F.slice("words", F.col("place"), WINDOW).alias("w"))
+    # Windows are built side by side, so that a row holds one window and not all words of its text.
+    last = F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))
+    shifted = [F.slice("words", F.lit(k + 1), last).alias(f"w{k}") for k in range(WINDOW)]
+    windows = reduced.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("place", "at"))
+    windows = windows.select(key, "place", F.array(*(f"at.w{k}" for k in range(WINDOW))).alias("w"))
     plain = F.transform(F.filter("w", lambda x: x["value"].isNull()), lambda x: x["word"])
-    return window.select(
+    return windows.select(
         key,
         "place",
         F.xxhash64(F.col("w.word")).alias("hash"),
@@ -80,13 +82,21 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
     ).where(F.size("plain") * 2 >= WINDOW)
 
 
-def anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that hold the longest plain word of some window."""
+def anchored(docs: DataFrame, windows: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
+    """Rows of ``docs`` that hold the longest plain words of at least ``share`` of the ``windows`` of some item."""
     runs = F.flatten(F.transform("plain", lambda w: F.split(w, r"[^\p{L}]+")))
     longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("word"))))["word"]
-    anchors = windows.select(longest.alias("word")).distinct()
-    words = docs.select("doc_id", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    found = words.join(anchors, "word", "left_semi").select("doc_id").distinct()
+    anchors = windows.groupBy("item_id", longest.alias("word")).agg(F.count_distinct("place").alias("windows"))
+    words = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    found = (
+        words.join(anchors, "word")
+        .groupBy("doc_id", "item_id")
+        .agg(F.sum("windows").alias("windows"))
+        .join(sizes, "item_id")
+        .where(F.col("windows") >= share * F.col("n_windows"))
+        .select("doc_id")
+        .distinct()
+    )
     candidates = small_side(found, f"{new_folder(docs.sparkSession, 'decontamination')}/candidates")
     return docs.join(candidates, "doc_id", "left_semi")
 
@@ -100,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, consis
     """
     items = template_windows(benchmark.select("item_id", "text").dropDuplicates(), "item_id")
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
-    found = template_windows(anchored(docs.select("doc_id", "text"), items), "doc_id").drop("plain")
+    found = template_windows(anchored(docs.select("doc_id", "text"), items, sizes, share), "doc_id").drop("plain")
     theirs = items.select("item_id", F.col("place").alias("item_place"), "hash", F.col("values").alias("item_values"))
     pairs = F.arrays_zip(F.col("item_values").alias("ours"), F.col("values").alias("theirs"))
     aligned = (
