@@ -20,6 +20,7 @@ from adlake.llm import (
     vector_search,
     warc,
 )
+from adlake.llm.storage import bound_batches
 
 URL_RULES = [
     ("allow", "com/"),
@@ -31,6 +32,8 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` in the folder ``root``; sets the session up for rows that hold whole texts."""
+    bound_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -32,7 +32,7 @@ from adlake.llm.words import word_windows
 SAMPLE = 8_000
 BUCKETS = 1 << 20
 RUN = 4
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 REJECT, KEEP, ABSTAIN = 1, 0, -1
 REVIEW_ACCURACY = 0.9999
 ABUSE = frozenset(b"trash pathetic idiot disgusting worthless stupid clown loser scum moron".split())

@@ -24,6 +24,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit what is handed to a Python worker at once by size, as rows that hold whole texts differ so much."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the written table: cuts the lineage, survives lost executors."""
     df.write.parquet(path)

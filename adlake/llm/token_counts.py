@@ -25,7 +25,7 @@ from adlake.functions.shipping import ship_by_value
 from adlake.llm.words import word_windows
 
 WORD_START = "▁"
-MAX_NODES = 500_000
+MAX_NODES = 300_000
 UNKNOWN_PENALTY = 10.0
 COUNTS = "doc_id long, n_words long, n_tokens long"
 

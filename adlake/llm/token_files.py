@@ -39,7 +39,7 @@ from adlake.llm.words import word_windows
 MAGIC = b"TOKPLANE"
 WIDTH = 4
 BLOCK_IDS = 1 << 16
-MEMO_WORDS = 400_000
+MEMO_WORDS = 100_000
 BATCH_BYTES = 8 << 20
 
 MANIFEST = "shard int, file string, n_docs long, n_tokens long"
