@@ -22,7 +22,6 @@ from adlake.llm.storage import new_folder, stored
 from adlake.llm.words import word_count
 
 DOCS_PER_GROUP = 2_000
-ALL = Window.partitionBy()
 BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -37,12 +36,13 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = (1, 2, 3), max_e
     by_name = Window.orderBy(F.asc_nulls_last("source"))
     weight = F.element_at(F.array(*map(F.lit, weights)), F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights))) + 1)
     full = Window.orderBy(F.col("_limit") / F.col("_weight"), F.asc_nulls_last("source")).rowsBetween(*BEFORE)
-    left = F.sum("source_size").over(ALL) - F.coalesce(F.sum("_limit").over(full), F.lit(0))
-    weights_left = F.sum("_weight").over(ALL) - F.coalesce(F.sum("_weight").over(full), F.lit(0))
+    all_rows = Window.partitionBy()
+    left = F.sum("source_size").over(all_rows) - F.coalesce(F.sum("_limit").over(full), F.lit(0))
+    weights_left = F.sum("_weight").over(all_rows) - F.coalesce(F.sum("_weight").over(full), F.lit(0))
     return (
         sources.withColumns({"_weight": weight, "_limit": F.col("source_size") * max_epochs})
         .withColumn("_level", left / weights_left)
-        .withColumn("target", F.least(F.col("_limit").cast("double"), F.max("_level").over(ALL) * F.col("_weight")))
+        .withColumn("target", F.least(F.col("_limit").cast("double"), F.max("_level").over(all_rows) * F.col("_weight")))
         .drop("_weight", "_limit", "_level")
     )
 
