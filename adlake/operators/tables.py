@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,12 @@ def published_path(spark: SparkSession, base: str, name: str) -> str | None:
     """Path table ``name`` currently points at, or None if never published."""
     pointer = f"{base.rstrip('/')}/_published/{name}"
     try:
-        rows = spark.read.parquet(pointer).select("path").limit(1).collect()
-    except Exception:
-        return None
-    return rows[0]["path"] if rows else None
+        row = spark.read.parquet(pointer).select("path").first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return row["path"] if row else None
 
 
 def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:

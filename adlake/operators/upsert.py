@@ -3,14 +3,19 @@
 A batch is merged with the existing rows of the partitions it touches (days of the insight table, feeds
 of the entity table); the newest version per key wins. The merged rows are staged in the shared
 checkpoint folder and then written over exactly the touched partitions (dynamic partition overwrite), so
-untouched partitions are never rewritten. Re-applying a batch, or applying batches in any split, gives the
-same table because the highest ``order_col`` always wins. An empty batch changes nothing.
+untouched partitions are never rewritten. A pointer names the staged copy while the table is overwritten:
+if that is interrupted, the next upsert of the table finishes it first. Re-applying a batch, or applying
+batches in any split, gives the same table because the highest ``order_col`` always wins. An empty batch
+changes nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,38 @@ from adlake.operators.tables import new_run_id
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``; only a missing path means no, any other failure is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def _apply_staged(spark: SparkSession, stage: str, table_path: str, part_col: str) -> None:
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .parquet(table_path)
+    )
+
+
+def _point(spark: SparkSession, pointer: str, stage: str | None) -> None:
+    """Name the staged copy that is being applied. Losing the pointer while it is replaced does no harm: the
+    table is complete both before an overwrite starts and after it ends."""
+    spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode("overwrite").parquet(pointer)
+
+
+def finish_interrupted(spark: SparkSession, pointer: str, table_path: str, part_col: str) -> None:
+    """Apply the staged copy of an upsert that stopped while it overwrote the table."""
+    stage = spark.read.parquet(pointer).first() if table_exists(spark, pointer) else None
+    if stage and stage["stage"]:
+        _apply_staged(spark, stage["stage"], table_path, part_col)
+        _point(spark, pointer, None)
 
 
 def upsert_partitioned(
@@ -38,6 +70,8 @@ def upsert_partitioned(
     """Merge ``batch`` into the table at ``table_path`` partitioned by ``part_col``; return the number of
     partitions rewritten. The partition column must be part of the key (or a function of it), so a key's
     versions always share a partition; its distinct values (days, feeds) are few and listed on the driver."""
+    pointer = f"{staging_root.rstrip('/')}/applying-{hashlib.sha256(table_path.encode()).hexdigest()[:16]}"
+    finish_interrupted(spark, pointer, table_path, part_col)
     # The batch is read twice (the partitions it touches, then the merge); keeping it avoids deriving it
     # twice. Callers bound a batch's size (a micro-batch, a backfill batch, one poll).
     batch = batch.persist()
@@ -50,21 +84,15 @@ def upsert_partitioned(
             existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
             merged_input = existing.unionByName(batch.select(*existing.columns))
         merged = latest_per_key(merged_input, list(keys), [order_col])
-        # Written straight from the keyed shuffle, every task would write one file per partition value it
-        # holds (tasks x days). Spreading each touched partition over a salt of the key instead gives about
-        # ``spark.sql.shuffle.partitions`` files in all, or one per partition value when data is small.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = max(1, tasks // len(touched))
-        salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread))
+        # A task writes a file for every partition value it holds. Rebalancing by that column gives each
+        # value few tasks, and lets Spark split a large one and join small ones by their measured sizes.
         stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-        merged.repartition(tasks, F.col(part_col), salt).write.partitionBy(part_col).parquet(stage)
-        (
-            spark.read.parquet(stage)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part_col)
-            .parquet(table_path)
-        )
+        merged.hint("rebalance", part_col).write.partitionBy(part_col).parquet(stage)
+        _point(spark, pointer, stage)
+        _apply_staged(spark, stage, table_path, part_col)
+        _point(spark, pointer, None)
+        files, path = fs.FileSystem.from_uri(stage)
+        files.delete_dir(path)
         return len(touched)
     finally:
         batch.unpersist()

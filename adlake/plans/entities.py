@@ -318,14 +318,15 @@ def ad_set_packages(spark: SparkSession, root: str) -> DataFrame:
 
 def with_targeting(adsets: DataFrame) -> DataFrame:
     """Add ``clauses`` (count), ``spec_key`` and ``targeting_spec_id`` to ad-set rows holding ``json``."""
-    t = F.from_json(F.col("json"), f"targeting {TARGETING_SCHEMA}")["targeting"]
-    clauses = targeting_clauses(t)
+    # The clause functions name the parsed value many times; as a column of its own it is parsed once.
+    t = F.col("_targeting")
     return (
-        adsets.withColumn("_clauses", F.when(t.isNotNull(), clauses).otherwise(F.array().cast("array<string>")))
+        adsets.withColumn("_targeting", F.from_json(F.col("json"), f"targeting {TARGETING_SCHEMA}")["targeting"])
+        .withColumn("_clauses", F.when(t.isNotNull(), targeting_clauses(t)).otherwise(F.array().cast("array<string>")))
         .withColumn("clauses", F.size("_clauses"))
         .withColumn("spec_key", spec_key(F.col("_clauses")))
         .withColumn("targeting_spec_id", spec_id(F.col("spec_key")))
-        .drop("_clauses")
+        .drop("_clauses", "_targeting")
     )
 
 

@@ -1,7 +1,6 @@
 """Daily spend forecast per account.
 
-For each account, the ``history`` days up to ``as_of`` (days without rows count as 0) give an
-exponentially weighted level of daily spend: a day ``age`` days before ``as_of`` weighs
+For each account, all days up to ``as_of`` (days without rows count as 0) give an exponentially weighted level of daily spend: a day ``age`` days before ``as_of`` weighs
 ``0.5 ** (age / half_life)``. The forecast for each of the ``horizon`` following days is that level.
 Held out over many cutoffs of the landed data, this beat plain 7- and 28-day means, a least-squares trend
 and weekday-adjusted variants (the series show no weekly pattern and trends do not persist for two weeks).
@@ -19,24 +18,19 @@ from adlake.sources.landed import INSIGHT_DOCS, read_table
 
 
 def forecast_from(
-    daily: DataFrame, as_of: str | None = None, history: int = 28, horizon: int = 14, half_life: float = 7.0
+    daily: DataFrame, as_of: str | None = None, horizon: int = 14, half_life: float = 7.0
 ) -> DataFrame:
     """Forecast ``horizon`` days of spend per account from an (account_id, day, spend) table."""
-    daily = daily.select("account_id", "day", F.col("spend").cast("double").alias("spend"))
     # The last day of history: a scalar subquery, or the given date.
     end = daily.agg(F.max("day")).scalar() if as_of is None else F.to_date(F.lit(as_of))
-    accounts = daily.select("account_id").distinct().withColumn("end", end)
-    grid = accounts.select(
-        "account_id", "end", F.explode(F.sequence(F.date_sub("end", history - 1), F.col("end"))).alias("day")
-    )
-    hist = grid.join(daily, ["account_id", "day"], "left").select(
-        "account_id",
-        "end",
-        F.coalesce("spend", F.lit(0.0)).alias("spend"),
-        F.pow(F.lit(0.5), F.datediff("end", "day") / F.lit(half_life)).alias("w"),
-    )
-    level = hist.groupBy("account_id", "end").agg(
-        (F.sum(F.col("w") * F.col("spend")) / F.sum("w")).alias("level"),
+    start = daily.agg(F.min("day")).scalar()
+    hist = daily.withColumns({"end": end, "start": start}).where(F.col("day") <= F.col("end"))
+    fade = 0.5 ** (1 / half_life)
+    weighted = F.col("spend").cast("double") * F.pow(F.lit(fade), F.datediff("end", "day"))
+    # The weights of all days since the first one, with or without rows, add up to a geometric series.
+    all_days = (1 - F.pow(F.lit(fade), F.datediff("end", "start") + 1)) / (1 - fade)
+    level = hist.groupBy("account_id", "end", "start").agg(
+        (F.coalesce(F.sum(weighted), F.lit(0.0)) / all_days).alias("level"),
         F.count_if(F.col("spend") > 0).cast("int").alias("history_days"),
     )
     return level.select(

@@ -7,6 +7,8 @@ of the rows does not concentrate raw rows in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,11 +151,11 @@ def spend_spikes(spark: SparkSession, root: str, factor: float = 3.0) -> DataFra
     """
     daily = daily_account_spend(_current(spark, root)).withColumn("dn", F.unix_date("day"))
     w = Window.partitionBy("account_id").orderBy("dn").rangeBetween(-7, -1)
-    with_base = daily.withColumn(
-        "baseline", F.coalesce(F.sum("spend").over(w), F.lit(0)).cast("double") / F.lit(7.0)
-    )
+    week = F.coalesce(F.sum("spend").over(w), F.lit(0))
+    with_base = daily.withColumns({"week": week, "baseline": week.cast("double") / F.lit(7.0)})
+    # Compared as decimals: seven times the day against the week, so equal values are never a spike.
     return with_base.where(
-        (F.col("baseline") > 0) & (F.col("spend").cast("double") > F.lit(factor) * F.col("baseline"))
+        (F.col("week") > 0) & (F.col("spend") * F.lit(7) > F.lit(Decimal(str(factor))) * F.col("week"))
     ).select("account_id", "day", "spend", "baseline", (F.col("spend").cast("double") / F.col("baseline")).alias("ratio"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlake.plans import entities, insights
@@ -162,7 +163,36 @@ def test_staged_upserts_write_few_files(spark):
         assert upsert_partitioned(spark, batch, os.path.join(base, "t"), ["id", "day"], "seq", "day", staging) == 30
     finally:
         spark.conf.set(key, before)
-    staged = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(staging))
+    written = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(os.path.join(base, "t")))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Without spreading, every task would write a file for every day it holds (up to tasks x days).
-    assert staged <= max(tasks, 30) + 30
+    assert written <= max(tasks, 30) + 30
+    assert not [d for d in os.listdir(staging) if d.startswith("upsert-stage")]
+
+
+def test_interrupted_upsert_is_finished_and_damage_is_not_an_empty_table(spark, monkeypatch):
+    from adlake.operators import upsert
+
+    base = tempfile.mkdtemp(prefix="upsert-stop-")
+    table, staging = os.path.join(base, "t"), os.path.join(base, "staging")
+
+    def load(*rows):
+        batch = spark.createDataFrame(list(rows), "id string, day string, seq long")
+        return upsert.upsert_partitioned(spark, batch, table, ["id", "day"], "seq", "day", staging)
+
+    def stop(*_):
+        raise InterruptedError
+
+    load(("a", "1", 1), ("b", "2", 1))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(upsert, "_apply_staged", stop)
+        load(("c", "1", 2))
+    load(("d", "2", 3))
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == ["a", "b", "c", "d"]
+    # A deliberately damaged file must stop the load, not make it start from an empty table.
+    damaged = os.path.join(base, "damaged")
+    os.makedirs(damaged)
+    with open(os.path.join(damaged, "part-0.parquet"), "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        upsert.table_exists(spark, damaged)
