@@ -50,52 +50,24 @@ def load_insight_batch(
         batch.unpersist()
 
 
-BATCH_SCHEMA = "batch int, seq_from bigint, seq_to bigint, touched_days int, table_rows bigint"
+LOAD_SCHEMA = "seq_from bigint, seq_to bigint, touched_days int, table_rows bigint"
 
 
-# Rows of landed documents per backfill batch: each batch is persisted while it is loaded, so this
-# bounds the memory and local disk a batch takes on the cluster.
-ROWS_PER_BATCH = 20_000_000
-
-
-def backfill_insight_batches(
-    spark: SparkSession, docs: DataFrame, base: str, min_batches: int = 4, rows_per_batch: int = ROWS_PER_BATCH
-) -> DataFrame:
-    """Load ``docs`` into the stored insight table under ``base`` in consecutive seq ranges.
-
-    This is how a large landing table is backfilled without one huge upsert. The number of batches is at
-    least ``min_batches`` and large enough that a batch holds about ``rows_per_batch`` rows (the row count
-    of a Parquet scan comes from file metadata). The seq cut points come from an approximate quantile (one
-    number per batch on the driver), and each range goes through ``load_insight_batch`` in seq order,
-    rewriting only the days it touches. Returns one row per batch: its seq range (exclusive lower,
-    inclusive upper bound; null means open), the days it rewrote and the stored table's row count after it.
-    """
-    if min_batches < 1 or rows_per_batch < 1:
-        raise ValueError("at least one batch, of at least one row, is needed")
-    batches = max(min_batches, -(-docs.count() // rows_per_batch))
+def backfill_insights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Load the whole history of ``docs`` into the stored insight table under ``base`` in one pass, so that
+    every day is written once and a report is recorded as written when all its rows are stored. Returns one
+    row: the range of ``seq`` loaded, the days written and the number of rows stored."""
     table, letters, events, staging = (f"{base}/{n}" for n in ("insights", "dead_letters", "job_events", "staging"))
-    probs = [i / batches for i in range(1, batches)]
-    error = min(0.001, 0.25 / batches)
-    cuts = sorted({int(c) for c in docs.approxQuantile("seq", probs, error)}) if probs else []
-    bounds = [None, *cuts, None]
-    out = []
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("seq") > lo)
-        if hi is not None:
-            cond = cond & (F.col("seq") <= hi)
-        touched = load_insight_batch(spark, docs.where(cond), table, letters, events, staging)
-        rows = spark.read.parquet(table).count() if table_exists(spark, table) else 0
-        out.append((i, lo, hi, touched, rows))
-    return spark.createDataFrame(out, BATCH_SCHEMA)
+    touched = load_insight_batch(spark, docs, table, letters, events, staging)
+    first, last = docs.agg(F.min("seq"), F.max("seq")).first()
+    rows = spark.read.parquet(table).count() if touched else 0
+    return spark.createDataFrame([(first, last, touched, rows)], LOAD_SCHEMA)
 
 
 def insight_upsert_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill the landed insight documents in seq-ordered batches into a stored insight table under
-    the checkpoint folder; one row per batch."""
+    """Backfill the landed insight documents into a stored insight table under the checkpoint folder."""
     base = f"{checkpoint_root(spark)}/insight_upsert_batches/{new_run_id()}"
-    return backfill_insight_batches(spark, read_table(spark, root, INSIGHT_DOCS), base)
+    return backfill_insights(spark, read_table(spark, root, INSIGHT_DOCS), base)
 
 
 def read_insight_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -5,8 +5,7 @@ accounts runs in parallel on the executors while each account's pages are read i
 (the function that sends one request) is injected, which keeps network access, credentials and API version
 out of the library and lets tests replay canned pages.
 
-``fetch_api_pages`` replays the landed ``api_replies`` through the pager's rules (``adlake.sources.replay``),
-so the pager's decisions can be checked against what was recorded. ``lookup_entities`` and ``submit_reports``
+``lookup_entities`` and ``submit_reports``
 call the API once per row from ``mapInPandas`` tasks and return one status per row.
 """
 
@@ -23,9 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from adlake.functions.shipping import ship_by_value
-from adlake.sources.landed import API_REPLIES, read_table
 from adlake.sources.pager import Reply, Transport, page_through
-from adlake.sources.replay import replay_pages
 
 ship_by_value(__name__)
 
@@ -115,11 +112,6 @@ def api_source(transport_factory, name: str = "adlake_api") -> type[DataSource]:
     return ApiSource
 
 
-def fetch_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Page through every recorded API request with the pager's rules: rows read, page sizes used and outcome."""
-    return replay_pages(read_table(spark, root, API_REPLIES))
-
-
 LOOKUP_SCHEMA = "id string, json string, error string"
 
 

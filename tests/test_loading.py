@@ -79,22 +79,15 @@ def test_entity_polls_upserted_one_by_one_equal_current_state(spark):
     assert got == expected
 
 
-def test_backfill_in_batches_equals_one_shot_load(spark):
-    from adlake.plans.loading import backfill_insight_batches
+def test_backfill_equals_one_shot_load(spark):
+    from adlake.plans.loading import backfill_insights
 
     docs = spark.read.parquet(os.path.join(data_dir("odd"), "insight_docs.parquet"))
     base = tempfile.mkdtemp(prefix="backfill-")
-    # A batch size of 4000 rows over the odd table's 11352 rows gives three batches.
-    report = sorted(backfill_insight_batches(spark, docs, base, min_batches=1, rows_per_batch=4000).collect(), key=lambda r: r["batch"])
-    assert len(report) == 3
-    assert [r["batch"] for r in report] == list(range(len(report))) and len(report) >= 2
-    # The ranges are consecutive and open at both ends, so every seq falls in exactly one batch.
-    assert report[0]["seq_from"] is None and report[-1]["seq_to"] is None
-    assert all(a["seq_to"] == b["seq_from"] for a, b in zip(report, report[1:]))
-    assert all(r["touched_days"] > 0 for r in report)
+    report = backfill_insights(spark, docs, base).first()
     expected = rows_of(insights.load_daily_insights_from(docs))
     assert rows_of(read_insight_table(spark, os.path.join(base, "insights"))) == expected
-    assert report[-1]["table_rows"] == len(expected)
+    assert report["table_rows"] == len(expected) and report["touched_days"] > 0
 
 
 def test_entity_poll_counts_bruteforce(spark):

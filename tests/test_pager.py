@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from adlake.sources import api, replies
 from adlake.sources.pager import Reply, page_through, replay_transport
-from adlake.sources.replay import replay_pages
 from tests.conftest import data_dir
 
 JSON = "application/json; charset=UTF-8"
@@ -106,75 +105,6 @@ def test_data_source_drops_a_failed_account(spark):
     assert [r["account_id"] for r in rows if r["error"] is not None] == ["2"]
 
 
-def pager_replay(frame: pd.DataFrame) -> set:
-    """The Python pager run over each request's recorded replies in reply order."""
-    out = set()
-    for request_id, grp in frame.sort_values("reply_id").groupby("request_id", sort=False):
-        recorded = list(grp["page_limit"])
-        replies_list = [Reply(int(s), c, b) for s, c, b in zip(grp["http_status"], grp["content_type"], grp["body"])]
-        acct, feed = grp["account_id"].iloc[0], grp["feed"].iloc[0]
-        result = page_through(replay_transport(replies_list), feed, {}, int(recorded[0]))
-        if result.error is not None or not result.rows:
-            calls = result.calls
-            out.add((request_id, acct, feed, calls - 1, result.limits[-1], int(recorded[min(calls, len(recorded)) - 1]),
-                     None, None, result.outcome, result.error))
-            continue
-        for call, limit, pos, item in result.rows:
-            parsed = json.loads(item)
-            item_id = parsed.get("id") if isinstance(parsed, dict) else None
-            out.add((request_id, acct, feed, call, limit, int(recorded[call]), pos,
-                     None if item_id is None else str(item_id), result.outcome, None))
-    return out
-
-
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_replay_equals_python_pager(spark, folder):
-    root = data_dir(folder)
-    frame = pd.read_parquet(os.path.join(root, "api_replies.parquet"))
-    expected = pager_replay(frame)
-    got = api.fetch_api_pages(spark, root).collect()
-    assert len(got) == len(expected)
-    assert {tuple(r) for r in got} == expected
-
-
-def test_replay_agrees_with_recorded_outcomes(spark):
-    root = data_dir("sf0.01")
-    replay = api.fetch_api_pages(spark, root)
-    outcomes = {r["request_id"]: r["outcome"] for r in replies.request_outcomes(spark, root).collect()}
-    per_request = replay.groupBy("request_id").agg(F.first("outcome").alias("outcome")).collect()
-    assert {r["request_id"] for r in per_request} == set(outcomes)
-    for r in per_request:
-        recorded = outcomes[r["request_id"]]
-        if recorded in ("failed", "complete"):
-            assert r["outcome"] == recorded, r["request_id"]
-
-
-def test_replay_shrinks_retries_and_runs_out(spark):
-    # Replies are made up for the test: request a shrinks twice then pages by cursor, request b
-    # fails on a plain error after one good page, request c runs out of replies mid-way, request d
-    # is one single object.
-    cursor = {"cursors": {"after": "x"}, "next": "https://host/v1/edge?after=x"}
-    rows = [
-        (1, "a", error(SHRINK), 100), (2, "a", error(SHRINK), 50),
-        (3, "a", page([{"id": "1"}, {"id": "2"}], cursor), 25), (4, "a", Reply(502, "text/html", "<html>"), 25),
-        (5, "a", page([{"id": "3"}]), 25),
-        (6, "b", page([{"id": "4"}], cursor), 10), (7, "b", error("Invalid parameter"), 10),
-        (8, "c", page([{"id": "5"}], {"next": "https://host/v1/edge?limit=10&offset=10"}), 10),
-        (9, "d", Reply(200, JSON, json.dumps({"id": "6", "name": "n"})), 10),
-    ]
-    frame = pd.DataFrame(
-        [(rid, req, "1", "ads", 0, limit, r.status, r.content_type, r.body) for rid, req, r, limit in rows],
-        columns=["reply_id", "request_id", "account_id", "feed", "page", "page_limit", "http_status", "content_type", "body"],
-    )
-    df = spark.createDataFrame(frame)
-    got = {tuple(r) for r in replay_pages(df).collect()}
-    assert got == pager_replay(frame)
-    assert ("a", "1", "ads", 4, 25, 25, 0, "3", "complete", None) in got
-    assert ("b", "1", "ads", 1, 10, 10, None, None, "failed", "Invalid parameter") in got
-    assert ("c", "1", "ads", 1, 10, 10, None, None, "failed", "connection: no more recorded replies") in got
-    assert ("d", "1", "ads", 0, 10, 10, 0, "6", "complete", None) in got
-
-
 def test_lookup_and_submit_keep_a_status_per_row(spark):
     def lookup_factory():
         def send(request):

@@ -76,7 +76,6 @@ BUILT_IN_JOBS = [
     replies.complete_account_batches,
     replies.request_outcomes,
     deadletters.dead_letters,
-    api.fetch_api_pages,
     forecast.spend_forecast,
 ]
 

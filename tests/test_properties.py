@@ -138,56 +138,3 @@ def test_hot_plus_cold_equals_full_recompute(spark, items, cut):
     full = sorted(spark_rows(account_day_totals(current))[1], key=repr)
     assert sorted(spark_rows(published.select(*account_day_totals(current).columns))[1], key=repr) == full
     assert sorted(spark_rows(again.select(*account_day_totals(current).columns))[1], key=repr) == full
-
-
-SHRINK_TEXT = "Please reduce the amount of data you're asking for, then retry your request"
-
-
-def reply_for(kind, i):
-    """One made-up reply body of the given kind; ``i`` makes item ids distinct."""
-    json_type = "application/json"
-    if kind == "overload":
-        return (400, json_type, json.dumps({"error": {"message": SHRINK_TEXT, "code": 1}}))
-    if kind == "fail":
-        return (400, json_type, json.dumps({"error": {"message": "Invalid parameter", "code": 100}}))
-    if kind == "html":
-        return (502, "text/html", "<html>bad gateway</html>")
-    if kind == "cursor":
-        return (200, json_type, json.dumps({"data": [{"id": f"{i}a"}, {"id": f"{i}b"}], "paging": {"cursors": {"after": f"c{i}"}}}))
-    if kind == "offset":
-        return (200, json_type, json.dumps({"data": [{"id": f"{i}a"}], "paging": {"next": f"https://host/edge?offset={i}"}}))
-    if kind == "last":
-        return (200, json_type, json.dumps({"data": [{"id": f"{i}z"}]}))
-    if kind == "empty":
-        return (200, json_type, json.dumps({"data": [], "paging": {"cursors": {"after": "x"}}}))
-    return (200, json_type, json.dumps({"id": f"{i}o", "name": "single"}))
-
-
-KINDS = ["overload", "fail", "html", "cursor", "offset", "last", "empty", "object"]
-
-
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    st.lists(
-        st.tuples(st.lists(st.sampled_from(KINDS), min_size=1, max_size=10), st.sampled_from([1, 2, 3, 8, 1000])),
-        min_size=1,
-        max_size=8,
-    )
-)
-def test_replay_equals_the_python_pager(spark, requests):
-    import pandas as pd
-
-    from adlake.sources.replay import replay_pages
-    from tests.test_pager import pager_replay
-
-    rows, reply_id = [], 0
-    for r, (kinds, limit) in enumerate(requests):
-        for page, kind in enumerate(kinds):
-            status, ctype, body = reply_for(kind, reply_id)
-            rows.append((reply_id, f"req{r}", "1", "ads", page, limit, status, ctype, body))
-            reply_id += 1
-    frame = pd.DataFrame(
-        rows, columns=["reply_id", "request_id", "account_id", "feed", "page", "page_limit", "http_status", "content_type", "body"]
-    )
-    got = {tuple(r) for r in replay_pages(spark.createDataFrame(frame)).collect()}
-    assert got == pager_replay(frame)
