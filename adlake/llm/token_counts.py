@@ -48,7 +48,12 @@ class Trie(dict):
     def __init__(self, scores: dict[str, float]):
         super().__init__()
         self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        # Lengths of the longer pieces by their last three characters, as few pieces end like a given text.
+        lengths: dict[str, set[int]] = {}
+        for piece in scores:
+            if len(piece) > 2:
+                lengths.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {ending: tuple(sorted(found)) for ending, found in lengths.items()}
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.reset()
 
@@ -73,7 +78,10 @@ class Trie(dict):
     def _grow(self, text: str, end: int, path: array) -> int:
         """A new node for ``text[:end]``; ``path`` has the nodes of all shorter beginnings."""
         best, tokens = self.best[path[end - 1]] + self.unknown, self.tokens[path[end - 1]] + len(text[end - 1].encode())
-        for start in range(max(0, end - self.longest), end):
+        for length in (1, 2, *self.lengths.get(text[max(0, end - 3) : end], ())):
+            if length > end:
+                break
+            start = end - length
             score = self.scores.get(text[start:end])
             if score is not None and self.best[path[start]] + score > best:
                 best, tokens = self.best[path[start]] + score, self.tokens[path[start]] + 1
