@@ -25,7 +25,7 @@ from adlake.functions.shipping import ship_by_value
 from adlake.llm.words import word_windows
 
 WORD_START = "▁"
-MAX_NODES = 300_000
+MAX_NODES = 1_000_000
 UNKNOWN_PENALTY = 10.0
 COUNTS = "doc_id long, n_words long, n_tokens long"
 
@@ -65,7 +65,7 @@ class Trie(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self.best) >= MAX_NODES:
             self.reset()
-        text, path = WORD_START + word.decode(), array("q", [0])
+        text, path = WORD_START + word.decode(), [0]
         for end, char in enumerate(text, 1):
             edge = (path[-1], char)
             node = self.edges.get(edge)
@@ -75,7 +75,7 @@ class Trie(dict):
         self[word] = count = self.tokens[path[-1]]
         return count
 
-    def _grow(self, text: str, end: int, path: array) -> int:
+    def _grow(self, text: str, end: int, path: list[int]) -> int:
         """A new node for ``text[:end]``; ``path`` has the nodes of all shorter beginnings."""
         best, tokens = self.best[path[end - 1]] + self.unknown, self.tokens[path[end - 1]] + len(text[end - 1].encode())
         for length in (1, 2, *self.lengths.get(text[max(0, end - 3) : end], ())):
