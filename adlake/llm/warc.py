@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.shipping import ship_by_value
-from adlake.llm.storage import attempt_file, new_folder, open_input, open_output, stored
+from adlake.llm.storage import attempt_file, new_folder, open_input, open_output, small_side, stored
 
 CHUNK = 1 << 18
 READ = "page_id long, chunk long, data binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -73,7 +73,8 @@ def plan_records(pages: DataFrame, least_revisit: int = 100) -> DataFrame:
         .where("records > 1")
         .drop("records")
     )
-    return sized.join(first, "payload_digest", "left").select(
+    repeated = small_side(first, f"{new_folder(pages.sparkSession, 'warc')}/repeated")
+    return sized.join(repeated, "payload_digest", "left").select(
         "page_id", "url", "payload", "payload_bytes", "payload_digest", F.expr("nullif(first, page_id)").alias("refers_to")
     )
 
