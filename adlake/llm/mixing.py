@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlake.llm.storage import new_folder, stored
+from adlake.llm.storage import new_folder, small_side, stored
 from adlake.llm.words import word_count
 
 DOCS_PER_GROUP = 2_000
@@ -77,6 +77,8 @@ def source_cuts(
         (F.col("target") - epochs * F.col("source_size")).alias("_budget"),
         F.ceil(F.col("_docs") / DOCS_PER_GROUP).alias("groups"),
     )
+    folder = new_folder(sizes.sparkSession, "mixing")
+    sources = small_side(sources, f"{folder}/sources")
     grouped = with_source(rows, sources).withColumn("_group", _group(F.col("groups")))
     in_order = Window.partitionBy("source").orderBy("_group").rowsBetween(*BEFORE)
     last = (
@@ -96,7 +98,7 @@ def source_cuts(
         .groupBy("source")
         .agg(F.coalesce(F.max(F.when(F.col("_middle") <= F.col("_budget"), F.col("_key"))), F.lit(-1)).alias("cut_key"))
     )
-    return with_source(with_source(sources.drop("_budget"), last.drop("_before")), cuts)
+    return small_side(with_source(with_source(sources.drop("_budget"), last.drop("_before")), cuts), f"{folder}/cuts")
 
 
 def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
