@@ -20,6 +20,14 @@ def non_empty(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
+def content_digest(text: Column) -> Column:
+    """Digest of a document's value: key order, white space and the spelling of decimals (1.0 or 1.00) don't
+    count, but array order and value types do. Documents that the parser rejects, such as those that repeat
+    a key, and numbers with an exponent equal only those that are written alike.
+    """
+    return F.sha2(F.coalesce(F.to_json(F.try_parse_json(text)), text), 256)
+
+
 def parse_doc(text: Column, schema: str) -> Column:
     """Parse a document into a struct of the fields a job needs.
 

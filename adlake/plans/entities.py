@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions.adnames import AD_NAME_FIELDS, ad_name_parts
 from adlake.functions.fingerprint import json_fingerprint
-from adlake.functions.jsondoc import is_json_object, non_empty, parse_doc
+from adlake.functions.jsondoc import content_digest, is_json_object, non_empty, parse_doc
 from adlake.functions.links import link_channel, store_kind, store_package
 from adlake.functions.targeting import TARGETING_SCHEMA, spec_id, spec_key, targeting_clauses
 from adlake.operators.latest import latest_per_key
@@ -445,18 +445,18 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_changes(docs: DataFrame) -> DataFrame:
-    """Valid documents with ``fingerprint`` and ``change``: 'insert' for the first document of a
+    """Valid documents with ``content``, its digest, and ``change``: 'insert' for the first document of a
     (feed, id), 'update' when the content differs from the previous document (polls in snapshot order,
     then seq), null when unchanged."""
     v = valid_entity_docs(docs).select(
-        "seq", "feed", "id", "snapshot", "table_account_id", "fetched_at", json_fingerprint(F.col("json")).alias("fingerprint")
+        "seq", "feed", "id", "snapshot", "table_account_id", "fetched_at", content_digest(F.col("json")).alias("content")
     )
     w = Window.partitionBy("feed", "id").orderBy("snapshot", "seq")
-    prev = F.lag("fingerprint").over(w)
+    prev = F.lag("content").over(w)
     first = F.row_number().over(w) == 1
     return v.withColumn(
         "change",
-        F.when(first, F.lit("insert")).when(~prev.eqNullSafe(F.col("fingerprint")), F.lit("update")),
+        F.when(first, F.lit("insert")).when(~prev.eqNullSafe(F.col("content")), F.lit("update")),
     )
 
 
@@ -484,11 +484,11 @@ def change_counts(spark: SparkSession, root: str) -> DataFrame:
 def entity_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Version history of each entity: each content change in seq order, numbered from 1."""
     v = valid_entity_docs(_docs(spark, root)).select(
-        "seq", "feed", "id", "fetched_at", json_fingerprint(F.col("json")).alias("fingerprint")
+        "seq", "feed", "id", "fetched_at", content_digest(F.col("json")).alias("content")
     )
     w = Window.partitionBy("feed", "id").orderBy("seq")
     starts = v.withColumn(
-        "_new", F.when(~F.lag("fingerprint").over(w).eqNullSafe(F.col("fingerprint")) | (F.row_number().over(w) == 1), 1).otherwise(0)
+        "_new", F.when(~F.lag("content").over(w).eqNullSafe(F.col("content")) | (F.row_number().over(w) == 1), 1).otherwise(0)
     )
     versioned = starts.withColumn(
         "version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")

@@ -110,17 +110,12 @@ def hourly_spend_profile(spark: SparkSession, root: str) -> DataFrame:
 def project_hourly_fields(spark: SparkSession, root: str) -> DataFrame:
     """Keep only the requested top-level fields of each hourly document."""
     docs = read_table(spark, root, HOURLY_DOCS).where(is_json_object(F.col("json")))
-    v = F.try_parse_json(F.col("json"))
-    fields = F.array(*[F.lit(f) for f in REQUESTED_HOURLY_FIELDS])
-    kept = F.array_sort(F.array_intersect(F.json_object_keys(F.col("json")), fields))
-    # Rebuild the object from the kept keys; variant values keep their JSON type and nesting.
-    obj = F.to_json(
-        F.map_from_arrays(
-            kept,
-            F.transform(kept, lambda k: F.try_variant_get(v, F.concat(F.lit("$."), k), "variant")),
-        )
+    # Variant values keep their JSON type and nesting.
+    fields = F.from_json("json", "map<string, variant>")
+    kept = docs.select("seq", F.map_filter(fields, lambda k, _: k.isin(REQUESTED_HOURLY_FIELDS)).alias("kept"))
+    return kept.select(
+        "seq", F.array_sort(F.array_distinct(F.map_keys("kept"))).alias("kept_keys"), F.to_json("kept").alias("json")
     )
-    return docs.select("seq", kept.alias("kept_keys"), obj.alias("json"))
 
 
 def hourly_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:

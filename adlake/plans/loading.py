@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.functions.fingerprint import json_fingerprint
+from adlake.functions.jsondoc import content_digest
 from adlake.operators.latest import latest_per_key
 from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import table_exists, upsert_partitioned
@@ -135,7 +135,7 @@ def sync_entity_batch(spark: SparkSession, batch: DataFrame, table_path: str, de
             "snapshot",
             "fetched_at",
             "json",
-            json_fingerprint(F.col("json")).alias("fingerprint"),
+            content_digest(F.col("json")).alias("fingerprint"),
         )
         stats = _change_stats(spark, parsed.where(F.col("valid")), rows, table_path)
         upsert_partitioned(spark, rows, table_path, ["feed", "id"], "seq", "feed", staging_root)

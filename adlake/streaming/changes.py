@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adlake.functions.fingerprint import json_fingerprint
+from adlake.functions.jsondoc import content_digest
 from adlake.functions.shipping import ship_by_value
-from adlake.operators.tables import new_run_id
 from adlake.plans.entities import valid_entity_docs
-from adlake.session import checkpoint_root
 from adlake.sources.landed import ENTITY_DOCS
-from adlake.streaming.common import landed_stream, run_available_now
+from adlake.streaming.common import job_folder, landed_stream, run_available_now
 
 ship_by_value(__name__)
 
@@ -49,7 +47,7 @@ def emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 def change_stream(docs_stream: DataFrame) -> DataFrame:
     """Stream of emitted changes (with the fingerprint that was stored) from a stream of entity docs."""
     valid = valid_entity_docs(docs_stream).select(
-        "seq", "feed", "id", "snapshot", json_fingerprint(F.col("json")).alias("fingerprint")
+        "seq", "feed", "id", "snapshot", content_digest(F.col("json")).alias("fingerprint")
     )
     return valid.groupBy("feed", "id").applyInPandasWithState(
         emit_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -70,4 +68,4 @@ def stream_changes_into(spark: SparkSession, root: str, base: str, max_files_per
 
 def stream_changes(spark: SparkSession, root: str) -> DataFrame:
     """Streaming: emit only inserts and real content changes of polled entities."""
-    return stream_changes_into(spark, root, f"{checkpoint_root(spark)}/stream_changes/{new_run_id()}")
+    return stream_changes_into(spark, root, job_folder(spark, "stream_changes", root))

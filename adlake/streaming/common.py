@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adlake.operators.upsert import table_exists
+from adlake.session import checkpoint_root
 from adlake.sources.landed import table_path
 
 
+def job_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder of ``job`` over the landed tables in ``root``: the same at every call, so that the job
+    resumes where it stopped. Landed tables only grow by new files."""
+    return f"{checkpoint_root(spark)}/{job}/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def landed_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream over a landed table: a folder of Parquet files, or a single Parquet file.
 

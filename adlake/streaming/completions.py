@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import table_exists
 from adlake.plans.reports import announced_completions, validate_notifications_from
-from adlake.session import checkpoint_root
 from adlake.sources.landed import NOTIFICATIONS
-from adlake.streaming.common import landed_stream, run_available_now
+from adlake.streaming.common import job_folder, landed_stream, run_available_now
 
 
 def stream_completions_into(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,4 +50,4 @@ def stream_completions_into(spark: SparkSession, root: str, base: str, max_files
 
 def stream_completions(spark: SparkSession, root: str) -> DataFrame:
     """Streaming: distinct completed report ids from arriving webhook payloads, once each."""
-    return stream_completions_into(spark, root, f"{checkpoint_root(spark)}/stream_completions/{new_run_id()}")
+    return stream_completions_into(spark, root, job_folder(spark, "stream_completions", root))

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.hourly import collect_hourly_spend_from, hourly_dead_letters
-from adlake.session import checkpoint_root
 from adlake.sources.landed import HOURLY_DOCS
-from adlake.streaming.common import landed_stream, read_result, run_available_now
+from adlake.streaming.common import job_folder, landed_stream, read_result, run_available_now
 
 HOURLY_COLUMNS = "ad_id string, time timestamp_ntz, spend decimal(18,2), install bigint, click bigint"
 
@@ -31,4 +29,4 @@ def stream_hourly_spend_into(spark: SparkSession, root: str, base: str, max_file
 
 def stream_hourly_spend(spark: SparkSession, root: str) -> DataFrame:
     """Streaming table of the latest hourly spend figures per ad and hour."""
-    return stream_hourly_spend_into(spark, root, f"{checkpoint_root(spark)}/stream_hourly_spend/{new_run_id()}")
+    return stream_hourly_spend_into(spark, root, job_folder(spark, "stream_hourly_spend", root))

@@ -1,8 +1,8 @@
 """Streaming live state of report jobs from their event log.
 
 A streaming aggregation keeps, per report, the earliest time of each event kind (repeats and
-out-of-order events do not change it). Each micro-batch's updated reports are merged into the live
-table: written reports are removed from it, failed ones are kept with their status.
+out-of-order events do not change it). Each micro-batch stores only the reports that it changed; the live
+table is the newest state of every report, without written ones and with failed ones.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.tables import new_run_id
-from adlake.operators.upsert import table_exists
+from adlake.operators.latest import latest_per_key
 from adlake.plans.reports import report_states
-from adlake.session import checkpoint_root
 from adlake.sources.landed import REPORT_EVENTS
-from adlake.streaming.common import landed_stream, run_available_now
+from adlake.streaming.common import job_folder, landed_stream, read_result, run_available_now
 
 LIVE_COLUMNS = ["report_id", "account_id", "status", "submitted_at", "ready_at", "failed_at", "error"]
+UPDATE_COLUMNS = (
+    "report_id string, account_id string, status string, submitted_at timestamp, ready_at timestamp, "
+    "failed_at timestamp, error string, written_at timestamp, batch_id int"
+)
 
 
 def with_status(states: DataFrame) -> DataFrame:
@@ -30,26 +32,18 @@ def with_status(states: DataFrame) -> DataFrame:
 
 
 def stream_report_state_into(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    table = f"{base}/live"
+    updates = f"{base}/updates"
     states = report_states(landed_stream(spark, root, REPORT_EVENTS, max_files_per_trigger))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = with_status(batch).select(*LIVE_COLUMNS, "written_at")
-        if table_exists(spark, table):
-            old = spark.read.parquet(table)
-            keep = old.join(updated.select("report_id"), "report_id", "left_anti")
-        else:
-            keep = None
-        fresh = updated.where(F.col("written_at").isNull()).select(*LIVE_COLUMNS)
-        result = fresh if keep is None else keep.unionByName(fresh)
-        stage = f"{base}/staging/batch_id={batch_id}"
-        result.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").parquet(table)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # One folder per micro-batch, replaced if the batch is replayed after a failure.
+        with_status(batch).select(*LIVE_COLUMNS, "written_at").write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
-    run_available_now(states, f"{base}/checkpoint", merge, output_mode="update")
-    return spark.read.parquet(table)
+    run_available_now(states, f"{base}/checkpoint", store, output_mode="update")
+    newest = latest_per_key(read_result(spark, updates, UPDATE_COLUMNS), ["report_id"], ["batch_id"])
+    return newest.where(F.col("written_at").isNull()).select(*LIVE_COLUMNS)
 
 
 def stream_report_state(spark: SparkSession, root: str) -> DataFrame:
     """Streaming: live state of every unfinished report job."""
-    return stream_report_state_into(spark, root, f"{checkpoint_root(spark)}/stream_report_state/{new_run_id()}")
+    return stream_report_state_into(spark, root, job_folder(spark, "stream_report_state", root))

@@ -6,12 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.tables import new_run_id
 from adlake.operators.upsert import upsert_partitioned
 from adlake.plans.insights import LOAD_COLUMNS, current_insights, insight_dead_letters
-from adlake.session import checkpoint_root
 from adlake.sources.landed import INSIGHT_DOCS
-from adlake.streaming.common import landed_stream, read_result, run_available_now
+from adlake.streaming.common import job_folder, landed_stream, read_result, run_available_now
 
 RESTATED_COLUMNS = "id string, date_start timestamp_ntz, spend decimal(18,2), clicks bigint, installs bigint, seq bigint"
 
@@ -45,4 +43,4 @@ def stream_restatements_into(spark: SparkSession, root: str, base: str, max_file
 
 def stream_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Streaming load of the insight table where restated rows replace older figures."""
-    return stream_restatements_into(spark, root, f"{checkpoint_root(spark)}/stream_restatements/{new_run_id()}")
+    return stream_restatements_into(spark, root, job_folder(spark, "stream_restatements", root))

@@ -19,6 +19,12 @@ def entity_frame():
     return pd.read_parquet(os.path.join(data_dir("odd"), "entity_docs.parquet"))
 
 
+def plain_number(text: str) -> int | float:
+    """The number without a fraction of zeros, so that 1.0 and 1 are written alike."""
+    number = float(text)
+    return int(number) if number.is_integer() else number
+
+
 def valid_docs(frame: pd.DataFrame) -> pd.DataFrame:
     def doc_id(text):
         try:
@@ -35,7 +41,7 @@ def valid_docs(frame: pd.DataFrame) -> pd.DataFrame:
     f = frame.copy()
     f["id"] = f["json"].map(doc_id)
     f = f[f["id"].notna()].copy()
-    f["fp"] = f["json"].map(fingerprint_text)
+    f["fp"] = f["json"].map(lambda text: json.dumps(json.loads(text, parse_float=plain_number), sort_keys=True))
     return f
 
 

@@ -36,6 +36,12 @@ def test_reordered_keys_are_unchanged_but_reordered_arrays_are_updates(spark):
     assert got == [(1, "5", "insert"), (3, "5", "update")]
 
 
+def test_only_the_value_of_a_number_counts(spark):
+    docs = ['{"id": "5", "bid": 1.0}', '{"bid": 1.00, "id": "5"}', '{"id": "5", "bid": 1}', '{"id": "5", "bid": "1"}']
+    got = changes(spark, [(n, "ad", n, doc) for n, doc in enumerate(docs, 1)])
+    assert got == [(1, "5", "insert"), (4, "5", "update")]
+
+
 def test_versions_a_a_b_a(spark):
     a, b = {"id": "7", "name": "a"}, {"id": "7", "name": "b"}
     got = changes(spark, [(1, "campaign", 1, a), (2, "campaign", 2, a), (3, "campaign", 3, b), (4, "campaign", 4, a)])

@@ -59,6 +59,9 @@ BUILT_IN_JOBS = [
     views.account_monthly_spend,
     views.business_daily_spend,
     views.insight_to_entity_drift,
+    entities.changed_rows,
+    entities.change_counts,
+    entities.entity_change_log,
     hourly.collect_hourly_spend,
     hourly.hourly_spend_profile,
     hourly.project_hourly_fields,
@@ -79,7 +82,7 @@ BUILT_IN_JOBS = [
     forecast.spend_forecast,
 ]
 
-UDF_JOBS = [entities.document_fingerprints, entities.changed_rows, entities.change_counts, entities.entity_change_log]
+UDF_JOBS = [entities.document_fingerprints]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas")
 KEYLESS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adlake.plans import entities, hourly, insights, reports
 from adlake.streaming import changes, completions, report_state, restatements
 from adlake.streaming import hourly as hourly_stream
+from adlake.streaming.common import job_folder
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -101,6 +102,20 @@ def test_stream_report_state_equals_batch(spark):
     same(again, expected)
 
 
+def test_a_second_call_resumes(spark):
+    live = tempfile.mkdtemp(prefix="stream-resume-")
+    first, second = split_table(data_dir("odd"), tempfile.mkdtemp(prefix="stream-src-"), "report_events", "ts", 2)
+    folder = os.path.join(live, "report_events.parquet")
+    os.makedirs(folder)
+    os.link(first, os.path.join(folder, "first.parquet"))
+    report_state.stream_report_state(spark, live)
+    os.link(second, os.path.join(folder, "second.parquet"))
+    result = report_state.stream_report_state(spark, live)
+    same(result, report_state.stream_report_state_into(spark, live, tempfile.mkdtemp(prefix="stream-out-")))
+    stored = spark.read.parquet(os.path.join(job_folder(spark, "stream_report_state", live), "updates"))
+    assert stored.select("batch_id").distinct().count() >= 2
+
+
 def test_stream_of_only_invalid_documents_gives_an_empty_table(spark):
     import datetime as dt
 
