@@ -1,14 +1,17 @@
 """Finding benchmark questions in a corpus, also when their numbers, names or units were changed.
 
-Texts are reduced to templates: numbers, names and units become typed placeholders, other words lose case
-and outer punctuation. A document leaks an item when windows of template words agree, in one place of the
-document, for enough of the item, and when the values behind the placeholders map consistently: the same
-value of the item always became the same value of the document.
+Texts are reduced to templates: numbers, names and units become typed placeholders, one for each run of a
+type, so that a name of two words can replace one of one word; other words lose case and outer punctuation.
+A document leaks an item when windows of template words agree, in one place of the document, for enough of
+the item, and when the values behind the placeholders map consistently: the same value of the item always
+became the same value of the document. Words added or left out move the rest of the item along by a few
+places, which still counts as one place. Short items have shorter windows, so that one other word doesn't
+touch most of them.
 
 Only documents that can match are reduced to templates: the longest plain word of every window of an item
 is its anchor, and a document that matches a window holds its anchor.
 
-Defined cases: null and empty texts match nothing; items shorter than a window, or made of placeholders
+Defined cases: null and empty texts match nothing; items of fewer than eight template words, or made of placeholders
 mostly, cannot be recognised; repeated rows of an id are reported once; documents without an id are not
 reported; an empty table on either side gives an empty result; other columns are ignored.
 """
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 from adlake.llm.storage import new_folder, small_side
 from adlake.llm.words import SPACE_CHARS
 
-WINDOW = 8
+WINDOW, SHORT_WINDOW = 8, 4
+#: From this many words on, half of an item's long windows are left when one word in its middle is replaced.
+LONG_ITEM = 3 * WINDOW - 1
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg ton tons lb lbs pound pounds oz ounce ounces "
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
@@ -55,31 +60,52 @@ def template(text: Column) -> Column:
             .alias("kind"),
         ),
     )
-    return F.transform(
+    # Runs are joined in one string, where tab, line feed and form feed are free: words hold no white space.
+    lines = F.transform(
         kinds,
-        lambda k: F.struct(
-            F.coalesce(k["kind"], k["word"]).alias("word"), F.when(k["kind"].isNotNull(), k["word"]).alias("value")
+        lambda k: F.concat(
+            F.coalesce(k["kind"], k["word"]), F.lit("\t"), F.when(k["kind"].isNotNull(), k["word"]).otherwise("")
+        ),
+    )
+    continued = F.regexp_replace(F.array_join(lines, "\n"), r"(<[a-z]+>)\t([^\n]*)(?=\n\1\t)", "$1\t$2\f")
+    joined = F.split(F.regexp_replace(continued, r"\f\n<[a-z]+>\t", " "), "\n")
+    return F.transform(
+        F.filter(joined, lambda line: line != ""),
+        lambda line: F.struct(
+            F.substring_index(line, "\t", 1).alias("word"),
+            F.nullif(F.substring_index(line, "\t", -1), F.lit("")).alias("value"),
         ),
     )
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
     """Windows of the templates of ``texts`` (key, text): key, place, hash, values and plain words.
-    A window needs plain words for at least half of its length."""
+
+    ``lengths`` is the array of window lengths for a text of ``n_words`` template words. A window needs plain
+    words for at least half of its length.
+    """
     reduced = texts.select(key, template(F.col("text")).alias("words"))
     # Windows are built side by side, so that a row holds one window and not all words of its text.
-    last = F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))
+    last = F.greatest(F.size("words") - (SHORT_WINDOW - 1), F.lit(0))
     shifted = [F.slice("words", F.lit(k + 1), last).alias(f"w{k}") for k in range(WINDOW)]
-    windows = reduced.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("place", "at"))
-    windows = windows.select(key, "place", F.array(*(f"at.w{k}" for k in range(WINDOW))).alias("w"))
+    windows = reduced.select(
+        key, F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*shifted)).alias("place", "at")
+    )
+    windows = windows.select(
+        key, "place", F.array(*(f"at.w{k}" for k in range(WINDOW))).alias("w"), F.explode(lengths).alias("length")
+    )
+    # The last places of a text have room for short windows only.
+    windows = windows.where(F.get("w", F.col("length") - 1).isNotNull())
+    windows = windows.select(key, "place", "length", F.slice("w", F.lit(1), F.col("length")).alias("w"))
     plain = F.transform(F.filter("w", lambda x: x["value"].isNull()), lambda x: x["word"])
     return windows.select(
         key,
         "place",
+        "length",
         F.xxhash64(F.col("w.word")).alias("hash"),
         F.filter(F.col("w.value"), lambda v: v.isNotNull()).alias("values"),
         plain.alias("plain"),
-    ).where(F.size("plain") * 2 >= WINDOW)
+    ).where(F.size("plain") * 2 >= F.col("length")).drop("length")
 
 
 def anchored(docs: DataFrame, windows: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
@@ -103,29 +129,40 @@ def anchored(docs: DataFrame, windows: DataFrame, sizes: DataFrame, share: float
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, consistent: float = 0.5) -> DataFrame:
     """Leaked items: doc_id, item_id, matched (share of the item's windows found) and changed (whether some
-    placeholder has another value than in the item).
+    placeholder has another value than in the item), both at the place where most windows are found.
 
-    ``share`` of an item's windows must agree at one place, and ``consistent`` is the least share of its
+    ``share`` of an item's windows must agree at places shifted by less than a window against each other, and ``consistent`` is the least share of its
     values that each map to a single value of the document.
     """
-    items = template_windows(benchmark.select("item_id", "text").dropDuplicates(), "item_id")
+    long, short, n_words = F.lit(WINDOW), F.lit(SHORT_WINDOW), F.col("n_words")
+    of_item = F.when(n_words >= LONG_ITEM, F.array(long)).when(n_words >= WINDOW, F.array(short))
+    items = template_windows(benchmark.select("item_id", "text").dropDuplicates(), "item_id", of_item)
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
-    found = template_windows(anchored(docs.select("doc_id", "text"), items, sizes, share), "doc_id").drop("plain")
+    candidates = anchored(docs.select("doc_id", "text"), items, sizes, share)
+    found = template_windows(candidates, "doc_id", F.array(long, short)).drop("plain")
     theirs = items.select("item_id", F.col("place").alias("item_place"), "hash", F.col("values").alias("item_values"))
     pairs = F.arrays_zip(F.col("item_values").alias("ours"), F.col("values").alias("theirs"))
-    aligned = (
+    union = lambda sets: F.array_distinct(F.flatten(sets))
+    shifts = (
         found.join(theirs, "hash")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.count_distinct("item_place").alias("n_found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(F.collect_set("item_place").alias("places"), union(F.collect_set(pairs)).alias("pairs"))
+    )
+    near = F.explode(F.sequence(F.col("shift"), F.col("shift") + (WINDOW - 1)))
+    aligned = (
+        shifts.select("doc_id", "item_id", near.alias("shift"), "places", "pairs")
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.size(union(F.collect_set("places"))).alias("n_found"), union(F.collect_set("pairs")).alias("pairs"))
     )
     n_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["ours"])))
+    changed = F.exists("pairs", lambda p: p["ours"] != p["theirs"])
     return (
         aligned.join(sizes, "item_id")
         .where((F.col("n_found") >= share * F.col("n_windows")) & (n_values >= consistent * F.size("pairs")))
         .groupBy("doc_id", "item_id")
         .agg(
             F.max(F.col("n_found") / F.col("n_windows")).alias("matched"),
-            F.min(F.exists("pairs", lambda p: p["ours"] != p["theirs"])).alias("changed"),
+            F.max_by(changed, F.struct("n_found", ~changed)).alias("changed"),
         )
     )
 
