@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm import (
     decontamination,
+    languages,
     mixing,
     quality,
     secret_scan,
@@ -96,3 +97,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages as WARC records, described as read back from the archives."""
     pages = table(spark, root, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
     return warc.archived(pages)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The languages of every document, learned from two thirds of them."""
+    return languages.identified(table(spark, root, "documents"))
