@@ -1,15 +1,19 @@
 """Rejecting junk and abusive documents with a classifier trained on weak labels.
 
-Several cheap heuristics vote on a document: reject, keep or no opinion. They overlap and err in their own
-ways; expectation-maximisation estimates how often each is right, from agreement alone, and gives every
-document of a training sample a posterior probability of being bad. Review labels take part as a voter of
-known accuracy. The posteriors train a linear scorer over hashed features: words, runs of four characters in
-them (which catch inflected and compounded forms) and the shape of the text. The scorer then judges all documents.
+Several cheap labellers each name one kind of fault: symbols instead of prose, the same words over and over, abuse. They
+overlap and err in their own ways, and so do the people who reviewed some of the documents. Expectation-maximisation
+estimates how often each of them speaks up for sound documents and for each kind of fault, from agreement alone, and
+gives every document of a training sample, reviewed or not, a posterior probability of being bad. Abusive words aren't
+given: they are the features that stand mostly in documents reviewed as toxic.
 
-Only the fit uses a sample, of at most ``SAMPLE`` documents; whole texts are read in both steps.
+The posteriors train a linear scorer over hashed features: words, runs of four characters in them (which catch
+inflected and compounded forms) and the shape of the text. The scorer then judges all documents, by their whole texts.
 
-Defined cases: null and empty texts are rejected as empty; repeated rows get equal scores; an empty table
-gives an empty result; with no documents to learn from, every non-empty document is kept.
+Only the fit uses a sample: at most ``REVIEWED`` reviewed documents and about ``UNREVIEWED`` others, of a very long one
+``MOST_FEATURES`` features.
+
+Defined cases: null and empty texts are rejected as empty; repeated rows get equal scores; an empty table gives an empty
+result; with no documents to learn from, every non-empty document is kept; all columns of the documents stay as they are.
 """
 
 from __future__ import annotations
@@ -23,19 +27,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.shipping import ship_by_value
 from adlake.llm.words import word_windows
 
-SAMPLE = 8_000
+REVIEWED = 6_000
+UNREVIEWED = 2_000
+MOST_FEATURES = 8_192
 BUCKETS = 1 << 20
 RUN = 4
-MEMO_WORDS = 100_000
-REJECT, KEEP, ABSTAIN = 1, 0, -1
-REVIEW_ACCURACY = 0.9999
-ABUSE = frozenset(b"trash pathetic idiot disgusting worthless stupid clown loser scum moron".split())
+MEMO_BYTES = 48 << 20
+WORD_OVERHEAD = 150
+REJECT, KEEP, UNHEARD = 1, 0, -1
+ANY, SYMBOLIC, REPEATED, ABUSIVE = range(4)
 SYMBOLS = b"!$%&*#@~^=<>|"
 OUTER = bytes(set(range(33, 127)) - set(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
@@ -49,37 +55,26 @@ class Shape:
     bare: float  # have no letter or digit
     capitals: float  # two or more characters, all capitals
     repeated: float  # equal the word before them
-    abuse: int  # number of different abusive words
 
 
 def shape_of(counts: Counter, repeats: int) -> Shape:
     n = max(1, counts.total())
-    symbols = bare = capitals = abuse = 0
+    symbols = bare = capitals = 0
     for word, times in counts.items():
         core = word.strip(OUTER)
         symbols += times * (word[-1] in SYMBOLS)
         bare += times * (not core)
         capitals += times * (len(core) > 1 and core.isupper())
-        abuse += core.lower() in ABUSE
-    return Shape(counts.total(), symbols / n, bare / n, capitals / n, repeats / n, abuse)
+    return Shape(counts.total(), symbols / n, bare / n, capitals / n, repeats / n)
 
 
-def _side(value: float, keep_below: float, reject_from: float) -> int:
-    return REJECT if value >= reject_from else KEEP if value < keep_below else ABSTAIN
+def votes(s: Shape) -> list[int]:
+    """What the labellers of ``SHAPE_KINDS`` say of a text; too few words tell nothing of capitals and repeats."""
+    said = [s.symbols >= 0.3, s.bare >= 0.2, s.capitals >= 0.5, s.repeated >= 0.3]
+    return [int(x) for x in said] if s.n_words >= 20 else [*map(int, said[:2]), UNHEARD, UNHEARD]
 
 
-def votes(s: Shape) -> list[int]:
-    """The heuristics' opinions, in a fixed order."""
-    enough = s.n_words >= 20
-    return [
-        _side(s.symbols, 0.1, 0.3),
-        _side(s.bare, 0.05, 0.2),
-        _side(s.symbols + s.bare + s.capitals, 0.2, 0.5),
-        _side(s.capitals, 0.2, 0.5) if enough else ABSTAIN,
-        _side(s.repeated, 0.1, 0.3) if enough else ABSTAIN,
-        _side(s.abuse, 1, 1),
-        _side(s.abuse, 1, 2),
-    ]
+SHAPE_KINDS = [SYMBOLIC, SYMBOLIC, SYMBOLIC, REPEATED]
 
 
 def _bucket(kind: bytes, value: bytes) -> int:
@@ -106,31 +101,43 @@ def word_counts(text: str | None) -> tuple[Counter, int]:
     return counts, repeats
 
 
-def posteriors(opinions: np.ndarray, reviews: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Probability of being bad for each row of ``opinions`` (documents x voters) and ``reviews``, by
-    expectation-maximisation.
+def posteriors(said: np.ndarray, kinds: list[int], rounds: int = 200) -> np.ndarray:
+    """Probability of being bad for each row of ``said`` (documents x labellers), by expectation-maximisation.
 
-    A voter is described by how often it votes reject among bad and among good documents when it has an
-    opinion. Weak priors start from voters that are mostly right and keep estimates off 0 and 1.
+    ``kinds`` has the fault that each labeller names, ``ANY`` for reviews. Each labeller is described by how often it
+    rejects sound documents and those with each fault, when heard. The estimate starts from labellers that are mostly
+    right; weak priors keep it off 0 and 1.
     """
-    says, silent = opinions == REJECT, opinions == ABSTAIN
-    sure = np.log(REVIEW_ACCURACY / (1 - REVIEW_ACCURACY))
-    reviewed = np.select([reviews == REJECT, reviews == KEEP], [sure, -sure], 0.0)
-    bad = np.where(says.any(axis=1), 0.9, 0.05)
+    rejects, heard, kinds = said == REJECT, said != UNHEARD, np.array(kinds)
+    n_classes = max(kinds) + 1
+    share = np.full((len(said), n_classes), 0.02)
+    share[:, 0] = np.where(rejects[:, kinds == ANY].any(axis=1), 0.05, 1.0)
+    for k in range(1, n_classes):
+        share[rejects[:, kinds == k].any(axis=1), k] = 10.0
+    share /= share.sum(axis=1, keepdims=True)
+    seen, hits = np.full(n_classes, 2.0), np.ones(n_classes)
+    seen[0] = 100.0  # a labeller is taken to be wrong about a sound document once in a hundred
     for _ in range(rounds):
-        rates = []
-        for weight, (hits, misses) in ((bad, (2, 2)), (1 - bad, (1, 50))):
-            heard = (weight[:, None] * ~silent).sum(axis=0)
-            rates.append(((weight[:, None] * says).sum(axis=0) + hits) / (heard + hits + misses))
-        share = (bad.sum() + 1) / (len(bad) + 10)
-        odds = reviewed + np.log(share / (1 - share)) + np.where(
-            silent, 0, np.where(says, np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1])))
-        ).sum(axis=1)
-        new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if np.abs(new - bad).max() < 1e-6:
+        rates = (share.T @ rejects + hits[:, None]) / (share.T @ heard + seen[:, None])
+        odds = np.log((share.sum(axis=0) + 1) / (len(share) + n_classes))
+        odds = odds + rejects @ np.log(rates).T + (heard & ~rejects) @ np.log(1 - rates).T
+        new = np.exp(odds - odds.max(axis=1, keepdims=True))
+        new /= new.sum(axis=1, keepdims=True)
+        change, share = np.abs(new - share).max(), new
+        if change < 1e-6:
             break
-        bad = new
-    return bad
+    return 1 - share[:, 0]
+
+
+def toxic_marks(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Features that stand in ten or more documents reviewed as toxic and hardly in others. ``toxic`` is 1, 0 or
+    ``UNHEARD`` for each document."""
+    rows = np.flatnonzero(toxic != UNHEARD)
+    if not len(rows):
+        return np.array([], "<i4")
+    ids, column = np.unique(np.concatenate([features[i] for i in rows]), return_inverse=True)
+    in_toxic = np.bincount(column, weights=np.repeat(toxic[rows], [len(features[i]) for i in rows]))
+    return ids[(in_toxic >= 10) & (in_toxic >= 0.8 * (np.bincount(column) + 1))]
 
 
 def train_scorer(features: list[np.ndarray], target: np.ndarray, steps: int = 300) -> tuple[dict[int, float], float]:
@@ -170,30 +177,40 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, repeats = word_counts(text.as_py())
             shape = shape_of(counts, repeats)
             opinions.append(votes(shape))
-            found = set(shape_features(shape)).union(*map(word_features, counts))
-            features.append(np.fromiter(found, "<i4").tobytes())
+            found = np.fromiter(set(shape_features(shape)).union(*map(word_features, counts)), "<i4")
+            if len(found) > MOST_FEATURES:
+                found = np.random.default_rng(len(found)).choice(found, MOST_FEATURES, replace=False)
+            features.append(found.tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch["review"], pa.array(opinions, pa.list_(pa.int32())), pa.array(features, pa.binary())],
-            names=["review", "votes", "features"],
+            [batch["bad"], batch["toxic"], pa.array(opinions, pa.list_(pa.int32())), pa.array(features, pa.binary())],
+            names=["bad", "toxic", "votes", "features"],
         )
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[dict[int, float], float]:
-    """Fit the scorer on up to ``sample`` documents (doc_id, text) that have a review in ``labels``
-    (doc_id, quality, toxic), picked by a hash of their id."""
-    bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), REJECT).when(F.col("quality") == 1, KEEP).otherwise(ABSTAIN)
-    picked = labels.select("doc_id", bad.alias("review")).orderBy(F.xxhash64("doc_id")).limit(sample)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(picked, "doc_id")
-        .select("text", "review")
-        .mapInArrow(_described, "review int, votes array<int>, features binary")
-        .toArrow()
-    )
-    if not rows.num_rows:
+def _sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts to learn from, with what reviews say of them: ``bad`` and ``toxic``, each 1, 0 or ``UNHEARD``."""
+    bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), REJECT).when(F.col("quality") == 1, KEEP).otherwise(UNHEARD)
+    toxic = F.coalesce(F.col("toxic"), F.lit(UNHEARD)).cast("int")
+    picked = labels.select("doc_id", bad.alias("bad"), toxic.alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(REVIEWED)
+    texts, steps = docs.select("doc_id", "text"), 1 << 30
+    share = min(steps, UNREVIEWED * steps // max(1, docs.count()))
+    others = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("unreviewed")), F.lit(steps)) < share)
+    reviewed = texts.join(picked, "doc_id").select("text", "bad", "toxic")
+    return reviewed.unionAll(others.select("text", F.lit(UNHEARD).alias("bad"), F.lit(UNHEARD).alias("toxic")))
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[int, float], float]:
+    """Fit the scorer on a sample of ``docs`` (doc_id, text), some of them reviewed in ``labels`` (doc_id, quality,
+    toxic)."""
+    rows = _sampled(docs, labels).mapInArrow(_described, "bad int, toxic int, votes array<int>, features binary").toArrow()
+    bad, toxic = rows["bad"].to_numpy(), rows["toxic"].to_numpy()
+    if not (bad != UNHEARD).any():
         return {}, -5.0
-    target = posteriors(np.array(rows["votes"].to_pylist()), rows["review"].to_numpy())
-    return train_scorer([np.frombuffer(f, "<i4") for f in rows["features"].to_pylist()], target)
+    features = [np.frombuffer(f.as_buffer(), "<i4") for f in rows["features"]]
+    marks = toxic_marks(features, toxic)
+    abusive = np.array([np.isin(found, marks).sum() >= 2 for found in features], int)
+    said = np.column_stack([np.array(rows["votes"].to_pylist()), abusive, bad])
+    return train_scorer(features, posteriors(said, [*SHAPE_KINDS, ABUSIVE, ANY]))
 
 
 class _Hits(dict):
@@ -202,16 +219,19 @@ class _Hits(dict):
     def __init__(self, weights: dict[int, float]):
         super().__init__()
         self.weights = weights
+        self.held = 0
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) >= MEMO_WORDS:
+        self.held += len(word) + WORD_OVERHEAD
+        if self.held > MEMO_BYTES:
             self.clear()
+            self.held = 0
         self[word] = hits = tuple(f for f in word_features(word) if f in self.weights)
         return hits
 
 
-def with_badness(docs: DataFrame, model: tuple[dict[int, float], float]) -> DataFrame:
-    """``docs`` with ``badness``, the probability that a document is junk or abusive; 1 for empty texts."""
+def badness_of(text: Column, model: tuple[dict[int, float], float]) -> Column:
+    """The probability that a text is junk or abusive; 1 for empty texts."""
     weights, bias = model
 
     @F.pandas_udf("double")
@@ -229,12 +249,13 @@ def with_badness(docs: DataFrame, model: tuple[dict[int, float], float]) -> Data
         for texts in batches:
             yield pd.Series([one(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("badness", badness("text"))
+    # Spark copies deterministic functions into filters on their column, and would score each text twice.
+    return badness.asNondeterministic()(text)
 
 
-def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, with their ``badness``."""
-    return with_badness(docs, fit(docs, labels)).where("badness < 0.5")
+def kept_documents(docs: DataFrame, labels: DataFrame, score: str = "badness") -> DataFrame:
+    """The documents that the classifier keeps, with their badness in the column ``score``."""
+    return docs.withColumn(score, badness_of(F.col("text"), fit(docs, labels))).where(F.col(score) < 0.5)
 
 
 ship_by_value(__name__)
