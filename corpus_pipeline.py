@@ -15,7 +15,8 @@ from adlake.llm.storage import new_folder, stored
 
 def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and abusive documents."""
-    return quality.kept_documents(docs, table(spark, sf_dir, "labels")).select(docs.columns)
+    score = "badness" + "_" * max(map(len, docs.columns))  # no column of the documents has this name
+    return quality.kept_documents(docs, table(spark, sf_dir, "labels"), score).drop(score)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
