@@ -22,6 +22,7 @@ row; null ids come first; an empty table gives an empty data set; other columns
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,10 @@ from adlake.llm.words import word_windows
 MAGIC = b"TOKPLANE"
 WIDTH = 4
 BLOCK_IDS = 1 << 16
-MEMO_WORDS = 100_000
+MARKS = ".,;:!?"
+PRINTABLE = bytes(range(33, 127)).decode()
+MEMO_BYTES = 96 << 20
+WORD_OVERHEAD = 180
 BATCH_BYTES = 8 << 20
 
 MANIFEST = "shard int, file string, n_docs long, n_tokens long"
@@ -49,19 +53,44 @@ TOKENS = "doc_id long, start long, ids binary"
 class WordEncoder(dict):
     """Ids of a word as little-endian 32-bit integers, remembered per word.
 
-    The tokenizer drops white space and never joins text across it, so the ids of a text are the ids of
-    its words end to end. Texts repeat words a lot; each distinct word is encoded once per task.
+    The tokenizer drops white space and never joins text across it, so the ids of a text are the ids of its words end
+    to end. Most tokenizers also part letters from the punctuation after them and change capitals first; then
+    ``Word.`` needs no more than the ids of ``word`` and ``.``. Words are forgotten when they take ``MEMO_BYTES``.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.held = 0
+        self.tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.normalized = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [(text, (0, len(text)))]
+        self.folds = self.normalized(PRINTABLE) == PRINTABLE.lower()
+        self.parts = [piece for piece, _ in self.pieces("ab.")] == ["ab", "."]
+
+    def _ids(self, word: str) -> bytes:
+        letters = word[:-1] if word[-1] in MARKS else word
+        if not self.parts or not letters.isalpha():
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if self.folds and word.isascii():
+            plain = steady = word.lower()
+        else:
+            plain = self.normalized(word)
+            steady = plain if plain == word else self.normalized(plain)
+        if plain != steady:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if plain != word:
+            return self[plain.encode()]
+        if letters != word:
+            return self[letters.encode()] + self[word[-1].encode()]
+        pieces = [word] if word.isascii() else [piece for piece, _ in self.pieces(word)]
+        return array("I", [token.id for piece in pieces for token in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = np.array(ids, "<u4").tobytes()
-        if len(self) >= MEMO_WORDS:
+        packed = self._ids(word.decode())
+        self.held += len(word) + len(packed) + WORD_OVERHEAD
+        if self.held > MEMO_BYTES:
             self.clear()
+            self.held = 0
         self[word] = packed
         return packed
 
@@ -153,11 +182,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int)
     Documents are ordered by ``doc_id`` over all files, repeated ids by their text's hash. ``end_id`` is
     appended to each document.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a few MB, whatever the corpus
+    # A few MB, whatever the corpus. A Python worker keeps the value, and with it the words that it has encoded, for its
+    # next tasks.
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json})
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, uri = WordEncoder(vocabulary.value), None, attempt_file(folder, ".tokens")
+        kept, writer, uri = vocabulary.value, None, attempt_file(folder, ".tokens")
+        encoder = kept.setdefault("encoder", None) or WordEncoder(kept["json"])
+        kept["encoder"] = encoder
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 writer = writer or PlaneWriter(uri)

@@ -15,13 +15,17 @@ from adlake.llm import token_counts, token_files
 from tests.llm.rows import documents, empty, sentence
 
 
+# Capitals, marks and letters that change when lower-cased or composed, and special tokens as plain text.
+ODD_WORDS = ["J\u030cab \u01f0ab", "\u0130. \u0130X", "ΑΣ ΑΣ. ς", "A\u030a Å.", "ǅ Ǆ. ẞ.", "Word. WORD, wOrd a.b b..", "<|ENDOFTEXT|> <|endoftext|>.", "½. x².", "你好. 你", "A\x00B."]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
 
 
 def test_files_hold_the_ids_of_whole_texts(spark, tokenizer_json):
-    docs = documents(spark, ["It's 12 o'clock!", "a\u00a0b  c"])
+    docs = documents(spark, ["It's 12 o'clock!", "a\u00a0b  c", *ODD_WORDS])
     tokenizer, start = Tokenizer.from_str(tokenizer_json), 0
     got = sorted(token_files.token_digests(spark, docs, tokenizer_json).collect(), key=lambda r: r.start)
     rows = sorted(docs.collect(), key=lambda r: r.doc_id)
