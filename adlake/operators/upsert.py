@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of this run, in whatever store Spark can write to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _apply_staged(spark: SparkSession, stage: str, table_path: str, part_col: str) -> None:
     (
         spark.read.parquet(stage)
@@ -91,8 +96,7 @@ def upsert_partitioned(
         _point(spark, pointer, stage)
         _apply_staged(spark, stage, table_path, part_col)
         _point(spark, pointer, None)
-        files, path = fs.FileSystem.from_uri(stage)
-        files.delete_dir(path)
+        _delete(spark, stage)
         return len(touched)
     finally:
         batch.unpersist()

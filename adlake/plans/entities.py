@@ -237,9 +237,8 @@ def sync_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return sync_campaigns_from(_docs(spark, root))
 
 
-def sync_audiences(spark: SparkSession, root: str) -> DataFrame:
-    """Current custom-audience table."""
-    cur = current_feed(_docs(spark, root), "audience")
+def sync_audiences_from(docs: DataFrame) -> DataFrame:
+    cur = current_feed(docs, "audience")
     return cur.select(
         "id",
         F.col("doc.account_id").alias("account_id"),
@@ -250,6 +249,11 @@ def sync_audiences(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sync_audiences(spark: SparkSession, root: str) -> DataFrame:
+    """Current custom-audience table."""
+    return sync_audiences_from(_docs(spark, root))
+
+
 def sync_ads_from(docs: DataFrame) -> DataFrame:
     cur = current_feed(docs, "ad")
     parts = ad_name_parts(F.col("doc.name"))

@@ -41,7 +41,7 @@ def load_insight_batch(
         if batch.isEmpty():
             return 0
         insight_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
-        rows = current_insights(batch).select(*LOAD_COLUMNS, "seq", "day")
+        rows = current_insights(batch).select(*LOAD_COLUMNS, "adset_id", "campaign_id", "seq", "day")
         touched = upsert_partitioned(spark, rows, table_path, ["id", "date_start"], "seq", "day", staging_root)
         written = job_events(batch.select("report_id", "account_id").distinct(), F.lit("written"))
         written.write.mode("append").parquet(job_events_path)

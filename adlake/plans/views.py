@@ -39,37 +39,24 @@ class Inputs:
         return read_table(self.spark, self.root, BUSINESS_ACCOUNTS)
 
 
-def performance_rows(inp: Inputs) -> DataFrame:
-    """Current insight rows widened with campaign, ad set, ad, creative and account attributes."""
-    cur = current_insights(inp.insight_docs)
-    docs = inp.entity_docs
-    campaigns = entities.sync_campaigns_from(docs).select(
-        F.col("id").alias("c_id"), F.col("name").alias("campaign_name")
-    )
-    adsets = entities.current_ad_sets(docs).select(F.col("id").alias("s_id"), "package")
-    # Ads and their creatives are joined on the entity side, so the insight rows meet one ad table
-    # keyed by ad id instead of being joined again through each row's creative id.
-    ad_dim = (
-        entities.sync_ads_from(docs)
-        .select(F.col("id").alias("a_id"), "creative_id")
-        .join(
-            entities.sync_creatives_from(docs).select(
-                F.col("id").alias("cr_id"), F.col("code").alias("link_code"), "channel"
-            ),
-            F.col("creative_id") == F.col("cr_id"),
-            "left",
-        )
-    )
-    accounts = entities.sync_accounts_from(docs, inp.business).select(
-        F.col("id").alias("acc_id"), F.col("name").alias("account_name"), "corp"
-    )
-    j = (
-        cur.join(campaigns, F.col("campaign_id") == F.col("c_id"), "left")
-        .join(adsets, F.col("adset_id") == F.col("s_id"), "left")
+def performance_rows(
+    current: DataFrame, campaigns: DataFrame, ad_sets: DataFrame, ads: DataFrame, creatives: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Current insight rows widened with campaign, ad set, ad, creative and account attributes.
+
+    Ads and their creatives are joined on the entity side, so the insight rows meet one ad table keyed by ad id instead
+    of being joined again through each row's creative id.
+    """
+    campaign_names = campaigns.select(F.col("id").alias("c_id"), F.col("name").alias("campaign_name"))
+    links = creatives.select(F.col("id").alias("cr_id"), F.col("code").alias("link_code"), "channel")
+    ad_dim = ads.select(F.col("id").alias("a_id"), "creative_id").join(links, F.col("creative_id") == F.col("cr_id"), "left")
+    owners = accounts.select(F.col("id").alias("acc_id"), F.col("name").alias("account_name"), "corp")
+    return (
+        current.join(campaign_names, F.col("campaign_id") == F.col("c_id"), "left")
+        .join(ad_sets.select(F.col("id").alias("s_id"), "package"), F.col("adset_id") == F.col("s_id"), "left")
         .join(ad_dim, F.col("id") == F.col("a_id"), "left")
-        .join(accounts, F.concat(F.lit("act_"), F.col("account_id")) == F.col("acc_id"), "left")
+        .join(owners, F.concat(F.lit("act_"), F.col("account_id")) == F.col("acc_id"), "left")
     )
-    return j
 
 
 AD_PERFORMANCE_COLUMNS = [
@@ -93,7 +80,16 @@ AD_PERFORMANCE_COLUMNS = [
 
 
 def ad_performance_from(inp: Inputs) -> DataFrame:
-    return performance_rows(inp).select(*AD_PERFORMANCE_COLUMNS)
+    docs = inp.entity_docs
+    rows = performance_rows(
+        current_insights(inp.insight_docs),
+        entities.sync_campaigns_from(docs),
+        entities.current_ad_sets(docs),
+        entities.sync_ads_from(docs),
+        entities.sync_creatives_from(docs),
+        entities.sync_accounts_from(docs, inp.business),
+    )
+    return rows.select(*AD_PERFORMANCE_COLUMNS)
 
 
 def ad_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +127,7 @@ def creative_channel_performance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def targeting_performance_from(inp: Inputs) -> DataFrame:
+def spec_performance(current: DataFrame, ad_sets: DataFrame) -> DataFrame:
     """Insight metrics per targeting spec of the insight's ad set, as two aggregations and no join.
 
     Current ad sets contribute (adset_id, spec_id) rows and insight rows their metrics under their own
@@ -140,7 +136,7 @@ def targeting_performance_from(inp: Inputs) -> DataFrame:
     a spec gathers raw rows in one task. A second aggregation by spec gives the report. Each ad set row
     is distinct after the first step, so counting ad sets needs no distinct.
     """
-    cur = current_insights(inp.insight_docs).select(
+    cur = current.select(
         "adset_id",
         F.lit(None).cast("bigint").alias("spec_id"),
         F.lit(False).alias("is_adset"),
@@ -149,7 +145,7 @@ def targeting_performance_from(inp: Inputs) -> DataFrame:
         "clicks",
         "installs",
     )
-    adsets = entities.current_ad_sets(inp.entity_docs).select(
+    adsets = ad_sets.select(
         F.col("id").alias("adset_id"),
         F.col("targeting_spec_id").alias("spec_id"),
         F.lit(True).alias("is_adset"),
@@ -183,6 +179,10 @@ def targeting_performance_from(inp: Inputs) -> DataFrame:
     )
 
 
+def targeting_performance_from(inp: Inputs) -> DataFrame:
+    return spec_performance(current_insights(inp.insight_docs), entities.current_ad_sets(inp.entity_docs))
+
+
 def targeting_performance(spark: SparkSession, root: str) -> DataFrame:
     """Spend, clicks, installs and cost per install for each distinct targeting spec."""
     return targeting_performance_from(Inputs(spark, root))

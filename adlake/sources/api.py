@@ -34,13 +34,17 @@ ADSET_PAGE_LIMIT = 500
 
 
 def http_transport(base_url: str, access_token: str, timeout: float = 60.0) -> Transport:
-    """Transport over HTTPS GET to ``base_url``; the token is sent as a query parameter."""
+    """Transport over HTTPS to ``base_url``. Parameters and token go into the query of a GET and the body of a POST."""
 
     def send(request: dict) -> Reply:
         params = dict(request["params"], access_token=access_token)
-        url = f"{base_url.rstrip('/')}/{request['path'].lstrip('/')}?{urllib.parse.urlencode(params)}"
+        url, query = f"{base_url.rstrip('/')}/{request['path'].lstrip('/')}", urllib.parse.urlencode(params)
+        if request.get("method", "GET") == "POST":
+            call = urllib.request.Request(url, data=query.encode(), method="POST")
+        else:
+            call = urllib.request.Request(f"{url}?{query}")
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
+            with urllib.request.urlopen(call, timeout=timeout) as resp:
                 return Reply(resp.status, resp.headers.get("Content-Type", ""), resp.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             return Reply(err.code, err.headers.get("Content-Type", ""), err.read().decode("utf-8", "replace"))

@@ -15,6 +15,9 @@ REPORT_EVENTS = "report_events"
 NOTIFICATIONS = "notifications"
 API_REPLIES = "api_replies"
 BUSINESS_ACCOUNTS = "business_accounts"
+SUBMIT_REPLIES = "submit_replies"
+REPORT_FETCH_REPLIES = "report_fetch_replies"
+LOOKUP_REPLIES = "lookup_replies"
 
 
 def table_path(root: str, name: str) -> str:

@@ -90,6 +90,12 @@ def page_through(transport: Transport, path: str, params: dict, limit: int) -> P
         except OSError as exc:
             result.error, result.outcome = f"connection: {exc}", "failed"
             return result
+        except Exception as exc:
+            failures += 1
+            if failures >= MAX_ATTEMPTS:
+                result.error, result.outcome = f"{type(exc).__name__}: {exc}", "failed"
+                return result
+            continue
         kind, payload = _decode(reply)
         if kind == "error":
             message = payload or ""
