@@ -6,13 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object.
+# Stands after a document while it is parsed, to tell whether the document is the whole text.
+END = "end of document"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_doc(text: Column, schema: str) -> Column:
+    """Parse a document into a struct of the fields a job needs; null unless the whole text is one JSON object.
 
-    ``json_object_keys`` walks the top level of the document and yields null for malformed text or a
-    non-object value, without materialising nested values.
+    Spark's parser stops at the end of the first value and ignores what follows. So the document is parsed as the first of
+    two elements, which must both be found. Numbers are declared as strings: a quoted number read as a numeric type would
+    become null, while a string field keeps the token text of either form. Keys are declared as variants, see ``key_text``.
     """
-    return F.json_object_keys(text).isNotNull()
+    both = F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+    parsed = F.from_json(both, f"array<struct<{schema}, `{END}` int>>", STRICT)
+    return F.when((F.size(parsed) == 2) & (parsed[1][END] == 1), parsed[0])
+
+
+def key_text(value: Column) -> Column:
+    """The text of a key that was parsed as a variant; null for numbers and other types, which are no keys."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    return parse_doc(text, "none string").isNotNull()
 
 
 def non_empty(text: Column) -> Column:
@@ -26,12 +44,3 @@ def content_digest(text: Column) -> Column:
     a key, and numbers with an exponent equal only those that are written alike.
     """
     return F.sha2(F.coalesce(F.to_json(F.try_parse_json(text)), text), 256)
-
-
-def parse_doc(text: Column, schema: str) -> Column:
-    """Parse a document into a struct of the fields a job needs.
-
-    Numbers are declared as strings: a quoted number read as a numeric type would become null, while a
-    string field keeps the token text of either form. Catalyst prunes unused fields of the schema.
-    """
-    return F.from_json(text, schema)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from adlake.functions.adnames import AD_NAME_FIELDS, ad_name_parts
 from adlake.functions.fingerprint import json_fingerprint
-from adlake.functions.jsondoc import content_digest, is_json_object, non_empty, parse_doc
+from adlake.functions.jsondoc import content_digest, key_text, non_empty, parse_doc
 from adlake.functions.links import link_channel, store_kind, store_package
 from adlake.functions.targeting import TARGETING_SCHEMA, spec_id, spec_key, targeting_clauses
 from adlake.operators.latest import latest_per_key
 from adlake.sources.landed import BUSINESS_ACCOUNTS, ENTITY_DOCS, read_table
 
 ENTITY_SCHEMA = (
-    "id string, account_id string, name string, objective string, campaign_id string, adset_id string, "
+    "id variant, account_id string, name string, objective string, campaign_id string, adset_id string, "
     "subtype string, approximate_count string, creative struct<id: string>, "
     "promoted_object struct<application_id: string, object_store_url: string>, "
     "object_story_spec struct<link_data: struct<link: string>, "
@@ -41,7 +41,7 @@ def parse_entity_docs(docs: DataFrame) -> DataFrame:
         "json",
         parse_doc(F.col("json"), ENTITY_SCHEMA).alias("doc"),
     )
-    return parsed.withColumn("id", F.col("doc.id")).withColumn("valid", non_empty(F.col("id")))
+    return parsed.withColumn("id", key_text(F.col("doc.id"))).withColumn("valid", non_empty(F.col("id")))
 
 
 def valid_entity_docs(docs: DataFrame, feed: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def current_entities(spark: SparkSession, root: str) -> DataFrame:
 def entity_dead_letters(docs: DataFrame) -> DataFrame:
     """Entity documents that cannot be loaded: unparseable, or no id."""
     p = parse_entity_docs(docs).where(~F.col("valid"))
-    reason = F.when(~is_json_object(F.col("json")), F.lit("unparseable")).otherwise(F.lit("no_key"))
+    reason = F.when(F.col("doc").isNull(), F.lit("unparseable")).otherwise(F.lit("no_key"))
     return p.select(F.lit(ENTITY_DOCS).alias("source"), "seq", reason.alias("reason"), "fetched_at")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions.actions import ACTIONS_SCHEMA, LINK_CLICK, MOBILE_APP_INSTALL, first_action_value
 from adlake.functions.dates import hour_of_label, hour_timestamp, strict_day
-from adlake.functions.jsondoc import is_json_object, non_empty, parse_doc
+from adlake.functions.jsondoc import is_json_object, key_text, non_empty, parse_doc
 from adlake.operators.latest import latest_per_key
 from adlake.plans.insights import current_insights
 from adlake.sources.landed import HOURLY_DOCS, INSIGHT_DOCS, read_table
@@ -19,7 +19,7 @@ from adlake.sources.landed import HOURLY_DOCS, INSIGHT_DOCS, read_table
 HOUR_FIELD = "hourly_stats_aggregated_by_advertiser_time_zone"
 
 HOURLY_SCHEMA = (
-    f"ad_id string, ad_name string, account_id string, spend string, date_start string, "
+    f"ad_id variant, ad_name string, account_id string, spend string, date_start string, "
     f"{HOUR_FIELD} string, actions {ACTIONS_SCHEMA}"
 )
 
@@ -49,7 +49,8 @@ def parse_hourly_docs(docs: DataFrame) -> DataFrame:
         "seq",
         "fetched_at",
         "json",
-        d["ad_id"].alias("ad_id"),
+        key_text(d["ad_id"]).alias("ad_id"),
+        d.isNotNull().alias("_is_object"),
         d["ad_name"].alias("ad_name"),
         d["account_id"].alias("account_id"),
         d["spend"].try_cast("decimal(18,2)").alias("spend"),
@@ -60,14 +61,14 @@ def parse_hourly_docs(docs: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(non_empty(F.col("ad_id")) & F.col("day").isNotNull() & F.col("_secs").isNotNull(), F.lit(None).cast("string"))
-        .when(~is_json_object(F.col("json")), F.lit("unparseable"))
+        .when(~F.col("_is_object"), F.lit("unparseable"))
         .when(~non_empty(F.col("ad_id")), F.lit("no_key"))
         .when(F.col("day").isNull(), F.lit("bad_date"))
         .otherwise(F.lit("bad_hour"))
     )
     # Valid exactly when the (ad_id, time) key is complete, so validity can be checked after a dedup.
     valid = non_empty(F.col("ad_id")) & F.col("time").isNotNull()
-    return rows.withColumn("reason", reason).withColumn("valid", valid).drop("_secs")
+    return rows.withColumn("reason", reason).withColumn("valid", valid).drop("_secs", "_is_object")
 
 
 def hourly_dead_letters(docs: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ from adlake.functions.actions import (
 )
 from adlake.functions.adnames import AD_NAME_FIELDS, ad_name_parts
 from adlake.functions.dates import day_timestamp, lookback_start, strict_day, utc_date
-from adlake.functions.jsondoc import is_json_object, non_empty, parse_doc
+from adlake.functions.jsondoc import is_json_object, key_text, non_empty, parse_doc
 from adlake.operators.latest import latest_per_key
 from adlake.sources.landed import INSIGHT_DOCS, read_table
 
 INSIGHT_SCHEMA = (
-    "ad_id string, ad_name string, adset_id string, campaign_id string, account_id string, "
+    "ad_id variant, ad_name string, adset_id string, campaign_id string, account_id string, "
     f"date_start string, spend string, impressions string, actions {ACTIONS_SCHEMA}"
 )
 
@@ -58,7 +58,8 @@ def parse_insight_docs(docs: DataFrame) -> DataFrame:
         "table_account_id",
         "fetched_at",
         "json",
-        d["ad_id"].alias("id"),
+        key_text(d["ad_id"]).alias("id"),
+        d.isNotNull().alias("is_object"),
         d["ad_name"].alias("ad_name"),
         d["adset_id"].alias("adset_id"),
         d["campaign_id"].alias("campaign_id"),
@@ -72,11 +73,11 @@ def parse_insight_docs(docs: DataFrame) -> DataFrame:
     valid = non_empty(F.col("id")) & F.col("day").isNotNull()
     reason = (
         F.when(valid, F.lit(None).cast("string"))
-        .when(~is_json_object(F.col("json")), F.lit("unparseable"))
+        .when(~F.col("is_object"), F.lit("unparseable"))
         .when(~non_empty(F.col("id")), F.lit("no_key"))
         .otherwise(F.lit("bad_date"))
     )
-    return fields.withColumn("valid", valid).withColumn("reason", reason)
+    return fields.withColumn("valid", valid).withColumn("reason", reason).drop("is_object")
 
 
 def valid_insight_docs(docs: DataFrame) -> DataFrame:

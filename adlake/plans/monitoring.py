@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlake.functions.jsondoc import non_empty, parse_doc
+from adlake.functions.jsondoc import key_text, non_empty, parse_doc
 from adlake.plans.entities import current_feed
 from adlake.plans.hourly import collect_hourly_spend_from, parse_hourly_docs
 from adlake.plans.insights import current_insights
@@ -96,10 +96,10 @@ def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
         .agg(spend_sum().alias("spend"))
     )
     ad_sets = read_table(spark, root, ENTITY_DOCS).where("feed = 'adset'")
-    parsed = ad_sets.select("seq", "fetched_at", parse_doc(F.col("json"), "id string, status string, daily_budget string").alias("doc"))
-    hundredths = F.when(F.col("doc.daily_budget").rlike("^[0-9]+$"), F.col("doc.daily_budget").try_cast("decimal(16,0)"))
-    versions = parsed.where(non_empty(F.col("doc.id"))).select(
-        F.col("doc.id").alias("adset_id"),
+    parsed = ad_sets.select("seq", "fetched_at", parse_doc(F.col("json"), "id variant, status string, daily_budget string").alias("doc"))
+    hundredths = F.when(F.col("doc.daily_budget").rlike(r"\A[0-9]+\z"), F.col("doc.daily_budget").try_cast("decimal(16,0)"))
+    versions = parsed.where(non_empty(key_text(F.col("doc.id")))).select(
+        key_text(F.col("doc.id")).alias("adset_id"),
         F.unix_micros("fetched_at").alias("at"),
         F.struct("seq", "doc.status", (hundredths / 100).cast("decimal(18,2)").alias("budget")).alias("version"),
     )

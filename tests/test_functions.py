@@ -14,6 +14,7 @@ from adlake.functions.dates import date_chunks, hour_timestamp, lookback_start,
 from adlake.functions.fingerprint import canonical_json, fingerprint_text
 from adlake.functions.links import link_channel, store_kind, store_package
 from adlake.functions.targeting import TARGETING_SCHEMA, spec_key, targeting_clauses
+from adlake.plans import entities
 
 AD_NAMES = [
     ("AB1_TW_Video1_M_18x35_LAL", ("ab1", "tw", "video1", "m", 18, 35, "lal")),
@@ -196,3 +197,18 @@ def test_fingerprints():
     assert fingerprint_text('{"a":1') is None and fingerprint_text("NaN") is None
     assert fingerprint_text('"x"') is not None
     assert canonical_json('{"b": "é", "a": [true, null, 1e5]}') == '{"a":[true,null,1e5],"b":"é"}'
+
+
+def test_documents_must_be_whole_json_objects(spark):
+    whole = ['{"id":"1"}', ' {"id":"1", "n":1e2}\n', '{"id":"1","id":"1"}']
+    keyless = ["{}", '{"id":7}', '{"id":null}', '{"id":""}', '{"id":["1"]}']
+    broken = ['{"id":"1"} trailing', '{"id":"1"} {}', '{"id":"1"},{"id":"2"}', '{"id":"1"},"x":2', '{"id":"1"}]', '{"id":"1"}}', "{'id':'1'}"]
+    broken += ['{"id":"1","x":NaN}', '{"id":"1","t":"a\tb"}', '{"id":"1"', '{"id":"1",}', '[{"id":"1"}]', '"id"', "null", "", "  "]
+    rows = [(i, text) for i, text in enumerate([*whole, *keyless, *broken])]
+    docs = spark.createDataFrame(rows, "seq long, json string").selectExpr(
+        "seq", "'ad' feed", "'1' account_id", "1 snapshot", "current_timestamp() fetched_at", "json"
+    )
+    assert [r.id for r in entities.valid_entity_docs(docs).orderBy("seq").collect()] == ["1"] * len(whole)
+    reasons = {r.seq: r.reason for r in entities.entity_dead_letters(docs).collect()}
+    first, second = len(whole), len(whole) + len(keyless)
+    assert reasons == {i: "no_key" if i < second else "unparseable" for i in range(first, len(rows))}
