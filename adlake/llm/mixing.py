@@ -135,6 +135,7 @@ def mix_report(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs:
 
 def mixed(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
     """The mix itself: ``docs`` with every document repeated as often as it is taken."""
-    taken = times_taken(docs, source_cuts(stored_sizes(docs), weights, max_epochs))
-    copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return taken.where("times > 0").withColumn("_copy", copies).select(*(F.col(f"`{c}`") for c in docs.columns))
+    # Packed into one column, the documents may have columns of any name.
+    rows = docs.select("doc_id", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    taken = times_taken(rows, source_cuts(stored_sizes(docs), weights, max_epochs)).where("times > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")
