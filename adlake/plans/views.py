@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.tables import new_run_id, publish, read_published, row_count, write_version
+from adlake.operators.tables import new_run_id, publish, published_path, read_published, row_count, write_version
 from adlake.plans import entities
 from adlake.plans.insights import current_insights
 from adlake.plans.rollups import cost_per_install, spend_sum
@@ -301,38 +301,47 @@ def account_day_totals(current: DataFrame) -> DataFrame:
     )
 
 
+def day_checks(current: DataFrame) -> DataFrame:
+    """Number and checksum of the figures of each day, to tell whether any has changed."""
+    figures = F.xxhash64("account_id", F.coalesce("spend", F.lit(-1)), "clicks", "installs").cast("decimal(20,0)")
+    return current.groupBy("day").agg(F.count("*").alias("n"), F.sum(figures).alias("checksum"))
+
+
 def refresh_hot_cold(spark: SparkSession, current: DataFrame, base: str, cutoff: str) -> DataFrame:
     """Publish daily account totals as a stored cold part (days before ``cutoff``) plus a fresh hot part.
 
-    The cold part is written once per cutoff and reused; each refresh rewrites the hot part, then the
-    combined table. If the refresh fails, the cold, hot and combined parts are rebuilt in that order.
-    Returns the published combined table.
+    The cold part is stored once per cutoff. Later refreshes only sum up those of its days whose figures have changed
+    since, such as by a late restatement, then rewrite the hot part and the combined table. If the refresh fails, the
+    cold, hot and combined parts are rebuilt in that order. Returns the published combined table.
     """
-    day = F.col("day")
-    cut = F.to_date(F.lit(cutoff))
-    cold_name = f"cold_{cutoff}"
-
-    def build_cold(run_id: str) -> None:
-        path = write_version(account_day_totals(current.where(day < cut)), base, cold_name, run_id)
-        publish(spark, base, cold_name, path)
-
-    def build_hot_and_combined(run_id: str) -> None:
-        hot_path = write_version(account_day_totals(current.where(day >= cut)), base, "hot", run_id)
+    cut, cold_name = F.to_date(F.lit(cutoff)), f"cold_{cutoff}"
+    cold_rows, hot_rows = current.where(F.col("day") < cut), current.where(F.col("day") >= cut)
+
+    def refresh_cold(run_id: str, anew: bool) -> None:
+        checks = write_version(day_checks(cold_rows), base, f"{cold_name}_checks", run_id)
+        totals = account_day_totals(cold_rows)
+        if not anew and published_path(spark, base, f"{cold_name}_checks"):
+            before, now = read_published(spark, base, f"{cold_name}_checks"), spark.read.parquet(checks)
+            same = now.join(before, ["day", "n", "checksum"], "left_semi").select("day")
+            if same.count() == now.count() == before.count():
+                return
+            kept = read_published(spark, base, cold_name).join(same, "day", "left_semi")
+            totals = kept.unionByName(account_day_totals(cold_rows.join(same, "day", "left_anti")))
+        publish(spark, base, cold_name, write_version(totals, base, cold_name, run_id))
+        publish(spark, base, f"{cold_name}_checks", checks)
+
+    def refresh_all(anew: bool) -> None:
+        run_id = new_run_id()
+        refresh_cold(run_id, anew)
+        hot_path = write_version(account_day_totals(hot_rows), base, "hot", run_id)
         publish(spark, base, "hot", hot_path)
         combined = read_published(spark, base, cold_name).unionByName(spark.read.parquet(hot_path))
         publish(spark, base, "combined", write_version(combined, base, "combined", run_id))
 
-    run_id = new_run_id()
     try:
-        try:
-            read_published(spark, base, cold_name)
-        except FileNotFoundError:
-            build_cold(run_id)
-        build_hot_and_combined(run_id)
+        refresh_all(anew=False)
     except Exception:
-        rebuild = new_run_id()
-        build_cold(rebuild)
-        build_hot_and_combined(rebuild)
+        refresh_all(anew=True)
     return read_published(spark, base, "combined")
 
 

@@ -62,3 +62,20 @@ def test_refresh_without_documents(spark):
     landed = [read_table(spark, root, name).limit(0) for name in (ENTITY_DOCS, INSIGHT_DOCS, BUSINESS_ACCOUNTS)]
     report = stored.refresh(spark, *landed, tempfile.mkdtemp(prefix="stored-")).collect()
     assert len(report) == 10 and {r.rows for r in report} == {0}
+
+
+def test_restatements_reach_the_cold_part(spark):
+    # Current insight rows made up for the test, 20 days of 3 accounts.
+    rows = spark.range(60).selectExpr(
+        "concat('a', id % 3) account_id", "date_add(date'2024-01-01', int(id / 3)) day", "cast(id as decimal(18,2)) spend", "id clicks", "id % 7 installs"
+    )
+    base, cutoff = tempfile.mkdtemp(prefix="hot-cold-"), "2024-01-15"
+    views.refresh_hot_cold(spark, rows, base, cutoff)
+    stored_once = files_under(f"{base}/cold_{cutoff}")
+    again = views.refresh_hot_cold(spark, rows, base, cutoff)
+    assert rows_of(again, again.columns) == rows_of(views.account_day_totals(rows), again.columns)
+    assert files_under(f"{base}/cold_{cutoff}") == stored_once
+    restated = rows.withColumn("spend", F.when(F.col("clicks") % 10 == 3, F.lit(None)).otherwise(F.col("spend")))
+    late = restated.unionByName(restated.where("clicks in (5, 50)").withColumn("account_id", F.lit("late")))
+    found = views.refresh_hot_cold(spark, late, base, cutoff)
+    assert rows_of(found, found.columns) == rows_of(views.account_day_totals(late), found.columns)
