@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,7 +22,15 @@ from adlake.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-class _Number(str):
+# A string, a bracket, or a run of anything else; N stands alone, as no JSON token outside strings holds it.
+_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[][{}N"]|[^][{}N"]+', re.DOTALL)
+
+
+class _Text(str):
+    """Finished canonical text."""
+
+
+class _Number(_Text):
     """A JSON number kept as its source spelling."""
 
 
@@ -29,33 +38,61 @@ def _reject_constant(token: str):
     raise ValueError(f"not JSON: {token}")
 
 
-def _write(value, out: list[str]) -> None:
-    if isinstance(value, dict):
-        out.append("{")
-        for i, key in enumerate(sorted(value)):
-            if i:
-                out.append(",")
-            out.append(json.dumps(key, ensure_ascii=False))
-            out.append(":")
-            _write(value[key], out)
-        out.append("}")
-    elif isinstance(value, list):
-        out.append("[")
-        for i, item in enumerate(value):
-            if i:
-                out.append(",")
-            _write(item, out)
-        out.append("]")
-    elif isinstance(value, _Number):
-        out.append(str.__str__(value))
-    elif value is True:
-        out.append("true")
-    elif value is False:
-        out.append("false")
-    elif value is None:
-        out.append("null")
-    else:
-        out.append(json.dumps(value, ensure_ascii=False))
+def _loads(text: str, constant=_reject_constant):
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=constant)
+
+
+def _loads_nested(text: str):
+    """Parse JSON of any depth, innermost values first.
+
+    A finished array or object stands in the text around it as NaN, which JSON itself doesn't have, so the standard parser
+    only ever sees one level and asks for the finished values in their order.
+    """
+
+    def parse(parts: list[str], inner: list):
+        left = iter(inner)
+        value = _loads("".join(parts), lambda token: next(left) if token == "NaN" else _reject_constant(token))
+        if next(left, left) is not left:
+            raise ValueError("not JSON: misplaced value")
+        return value
+
+    levels: list[tuple[list[str], list]] = [([], [])]
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append("?" if token.startswith("N") else token)
+        if token in ("]", "}"):
+            value = parse(*levels.pop())
+            if not levels:
+                raise ValueError("not JSON: closed too often")
+            levels[-1][0].append("NaN")
+            levels[-1][1].append(value)
+    if len(levels) > 1:
+        raise ValueError("not JSON: not closed")
+    return parse(*levels[0])
+
+
+def _write(value) -> str:
+    """Canonical text of a parsed value. Parts that wait to be written are kept in a list, so depth has no limit."""
+    out: list[str] = []
+    waiting = [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, _Text):
+            out.append(value)
+        elif isinstance(value, dict):
+            parts = [_Text("{")]
+            for i, key in enumerate(sorted(value)):
+                parts += [_Text("," * (i > 0) + json.dumps(key, ensure_ascii=False) + ":"), value[key]]
+            waiting += reversed([*parts, _Text("}")])
+        elif isinstance(value, list):
+            parts = [_Text("[")]
+            for i, item in enumerate(value):
+                parts += [_Text(","), item] if i else [item]
+            waiting += reversed([*parts, _Text("]")])
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def canonical_json(text: str | None) -> str | None:
@@ -63,12 +100,13 @@ def canonical_json(text: str | None) -> str | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+        try:
+            value = _loads(text)
+        except RecursionError:
+            value = _loads_nested(text)
     except ValueError:
         return None
-    out: list[str] = []
-    _write(value, out)
-    return "".join(out)
+    return _write(value)
 
 
 def fingerprint_text(text: str | None) -> str | None:

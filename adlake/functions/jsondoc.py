@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Stands after a document while it is parsed, to tell whether the document is the whole text.
 END = "end of document"
+# A string, a number, or what stands between them.
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.]*(?:E-?[0-9]+)?|[^"0-9-]+'
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -38,9 +40,24 @@ def non_empty(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
+def plain_number(token: Column) -> Column:
+    """A number with an exponent or a trailing ``.0`` in plain digits; unchanged if 38 digits can't hold its value."""
+    small, large = (token.try_cast(kind) for kind in ("decimal(38,18)", "decimal(38,0)"))
+    number = token.try_cast("double")
+    return (
+        F.when(small.cast("double") == number, F.regexp_replace(small.cast("string"), r"\.?0+$", ""))
+        .when(large.cast("double") == number, large.cast("string"))
+        .otherwise(token)
+    )
+
+
 def content_digest(text: Column) -> Column:
-    """Digest of a document's value: key order, white space and the spelling of decimals (1.0 or 1.00) don't
+    """Digest of a document's value: key order, white space and the spelling of numbers (100, 100.0 or 1e2) don't
     count, but array order and value types do. Documents that the parser rejects, such as those that repeat
-    a key, and numbers with an exponent equal only those that are written alike.
+    a key, equal only those that are written alike.
     """
-    return F.sha2(F.coalesce(F.to_json(F.try_parse_json(text)), text), 256)
+    value = F.to_json(F.try_parse_json(text))
+    # Only numbers read as doubles are written with an exponent or a trailing zero; few documents have any.
+    tokens = F.regexp_extract_all(value, F.lit(JSON_TOKEN), F.lit(0))
+    plain = F.transform(tokens, lambda t: F.when(t.rlike(r"^-?[0-9].*(E|\.0$)"), plain_number(t)).otherwise(t))
+    return F.sha2(F.coalesce(F.when(value.rlike(r"[0-9](E|\.0)"), F.array_join(plain, "")).otherwise(value), text), 256)

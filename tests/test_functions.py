@@ -12,6 +12,7 @@ from adlake.functions.actions import ACTIONS_SCHEMA, action_map, first_action_va
 from adlake.functions.adnames import AD_NAME_FIELDS, ad_name_parts
 from adlake.functions.dates import date_chunks, hour_timestamp, lookback_start, strict_day
 from adlake.functions.fingerprint import canonical_json, fingerprint_text
+from adlake.functions.jsondoc import content_digest
 from adlake.functions.links import link_channel, store_kind, store_package
 from adlake.functions.targeting import TARGETING_SCHEMA, spec_key, targeting_clauses
 from adlake.plans import entities
@@ -212,3 +213,29 @@ def test_documents_must_be_whole_json_objects(spark):
     reasons = {r.seq: r.reason for r in entities.entity_dead_letters(docs).collect()}
     first, second = len(whole), len(whole) + len(keyless)
     assert reasons == {i: "no_key" if i < second else "unparseable" for i in range(first, len(rows))}
+
+
+def test_fingerprints_of_deep_documents():
+    deep = "[" * 50_000 + '{"b": 1.0, "a": "]"}' + "]" * 50_000
+    assert canonical_json(deep) == "[" * 50_000 + '{"a":"]","b":1.0}' + "]" * 50_000
+    for broken in (deep + "]", deep[1:], deep.replace("1.0", "NaN"), deep + " 1"):
+        assert canonical_json(broken) is None
+
+
+def test_content_digest_compares_numbers_by_value(spark):
+    groups = [
+        ["100", "1e2", "100.0", "1.0E+2", "10000e-2"],
+        ["0.00001", "1e-5", "0.1e-4"],
+        ["10000000000000000000000000", "1e25"],
+        ["0", "0.0", "0e5", "-0"],
+        ["1e300", "10E299"],
+        ["1e-30", "0.1e-29"],
+        ['"1e2"'],
+        ['"100"'],
+        ['"1.0E5 \\" 2.0"'],
+        ['{"a": [1e1, "x.0"], "b": true}', '{"b":true,"a":[10,"x.0"]}'],
+        ['{"a": ["x.0", 1e1], "b": true}'],
+    ]
+    rows = [(n, f'{{"v":{text}}}') for n, group in enumerate(groups) for text in group]
+    found = spark.createDataFrame(rows, "n int, text string").select("n", content_digest(F.col("text"))).distinct().collect()
+    assert len(found) == len({digest for _, digest in found}) == len(groups)
