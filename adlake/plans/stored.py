@@ -90,28 +90,35 @@ def spec_uses(changes: DataFrame) -> DataFrame:
     return uses.agg(F.first("clauses").cast("int").alias("clauses"), F.min("seq").alias("first_seq"))
 
 
-def apply_poll(spark: SparkSession, poll: DataFrame, number: int, business: DataFrame, base: str, buckets: int = BUCKETS) -> bool:
-    """Bring the stored tables under ``base`` up to date with one poll; does nothing and returns False if they have it."""
-    if published_path(spark, base, f"applied_{number}"):
-        return False
-    staging = f"{base}/staging"
-    if not published_path(spark, base, f"changes_{number}"):
-        found = {"dead_letters": entities.entity_dead_letters(poll), "changes": poll_changes(poll, stored_versions(spark, base))}
-        for name, rows in found.items():
-            publish(spark, base, f"{name}_{number}", write_version(rows, base, f"{name}_{number}", new_run_id()))
-    changes = read_published(spark, base, f"changes_{number}")
+def apply_changes(
+    spark: SparkSession, changes: DataFrame, looked_up: Column, number: int, business: DataFrame, base: str, buckets: int = BUCKETS
+) -> None:
+    """Upsert changed documents into the typed tables: those of poll ``number``, or those looked up after it at a given time,
+    which replace the poll's and are replaced by the next one's."""
 
     def upsert(name: str, rows: DataFrame, keys: list[str], order: Column) -> None:
         placed = rows.withColumns({"newest": order, "bucket": bucket(F.col(keys[-1]), buckets)})
-        upsert_partitioned(spark, placed, f"{base}/{name}", keys, "newest", "bucket", staging)
+        upsert_partitioned(spark, placed, f"{base}/{name}", keys, "newest", "bucket", f"{base}/staging")
 
     tables = {TABLES[feed]: rows for feed, rows in typed_tables(changes, business).items()}
-    steps = [(name, rows.withColumn("content", content_digest(F.col("json"))), ["id"], F.lit(number)) for name, rows in tables.items()]
+    newest = F.struct(F.lit(number).alias("poll"), looked_up.alias("looked_up"))
+    steps = [(name, rows.withColumn("content", content_digest(F.col("json"))), ["id"], newest) for name, rows in tables.items()]
     steps.append(("targeting_spec", spec_uses(changes), ["spec_id", "adset_id"], -F.col("first_seq")))
-    # The tables don't depend on each other, and a poll's changes are often too few to keep a cluster busy.
+    # The tables don't depend on each other, and a batch of changes is often too small to keep a cluster busy.
     with ThreadPoolExecutor(len(steps)) as pool:
         for done in [pool.submit(upsert, *step) for step in steps]:
             done.result()
+
+
+def apply_poll(spark: SparkSession, poll: DataFrame, number: int, business: DataFrame, base: str, buckets: int = BUCKETS) -> bool:
+    """Bring the stored tables under ``base`` up to date with one poll; does nothing and returns False if they have it."""
+    if published_path(spark, base, f"applied_{number}"):
+        return False
+    if not published_path(spark, base, f"changes_{number}"):
+        found = {"dead_letters": entities.entity_dead_letters(poll), "changes": poll_changes(poll, stored_versions(spark, base))}
+        for name, rows in found.items():
+            publish(spark, base, f"{name}_{number}", write_version(rows, base, f"{name}_{number}", new_run_id()))
+    apply_changes(spark, read_published(spark, base, f"changes_{number}"), F.lit(None).cast("timestamp"), number, business, base, buckets)
     publish(spark, base, f"applied_{number}", base)
     return True
 
