@@ -14,6 +14,13 @@ def strict_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
 
 
+def rolled_day(text: Column) -> Column:
+    """As ``strict_day``, but days 29 to 31 that the month lacks run on into the next: 2024-02-30 is 2024-03-01."""
+    first = F.concat(F.substring(text, 1, 8), F.lit("01")).try_cast("date")
+    number = F.substring(text, 9, 2).try_cast("int")
+    return F.when(text.rlike(ISO_DAY), F.coalesce(text.try_cast("date"), F.when(number.between(29, 31), F.date_add(first, number - 1))))
+
+
 def day_timestamp(day: Column) -> Column:
     """Midnight of a date, zoneless."""
     return day.cast("timestamp_ntz")

@@ -25,8 +25,3 @@ def dead_letters(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, ENTITY_DOCS),
         read_table(spark, root, HOURLY_DOCS),
     )
-
-
-def append_dead_letters(letters: DataFrame, path: str) -> None:
-    """Append dead letters to their own table; the loading jobs go on without those rows."""
-    letters.write.mode("append").parquet(path)

@@ -87,11 +87,16 @@ def current_entities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def judged_entity_docs(docs: DataFrame) -> DataFrame:
+    """Parsed entity documents with ``reason``: why one cannot be loaded, null if it can."""
+    reason = F.when(F.col("doc").isNull(), F.lit("unparseable")).when(~F.col("valid"), F.lit("no_key"))
+    return parse_entity_docs(docs).withColumn("reason", reason)
+
+
 def entity_dead_letters(docs: DataFrame) -> DataFrame:
     """Entity documents that cannot be loaded: unparseable, or no id."""
-    p = parse_entity_docs(docs).where(~F.col("valid"))
-    reason = F.when(F.col("doc").isNull(), F.lit("unparseable")).otherwise(F.lit("no_key"))
-    return p.select(F.lit(ENTITY_DOCS).alias("source"), "seq", reason.alias("reason"), "fetched_at")
+    bad = judged_entity_docs(docs).where(F.col("reason").isNotNull())
+    return bad.select(F.lit(ENTITY_DOCS).alias("source"), "seq", "reason", "fetched_at")
 
 
 # ---------------------------------------------------------------------------------------------- roster

@@ -6,7 +6,9 @@ grown figures and replaces the earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.actions import ACTIONS_SCHEMA, LINK_CLICK, MOBILE_APP_INSTALL, first_action_value
@@ -39,12 +41,12 @@ REQUESTED_HOURLY_FIELDS = [
 ]
 
 
-def parse_hourly_docs(docs: DataFrame) -> DataFrame:
+def parse_hourly_docs(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
     """Typed hourly rows with ``reason`` null when valid, else 'unparseable', 'no_key', 'bad_date' or
     'bad_hour'."""
     parsed = docs.select("seq", "fetched_at", "json", parse_doc(F.col("json"), HOURLY_SCHEMA).alias("_d"))
     d = F.col("_d")
-    day = strict_day(d["date_start"])
+    day = to_day(d["date_start"])
     rows = parsed.select(
         "seq",
         "fetched_at",
@@ -76,9 +78,11 @@ def hourly_dead_letters(docs: DataFrame) -> DataFrame:
     return bad.select(F.lit(HOURLY_DOCS).alias("source"), "seq", "reason", "fetched_at")
 
 
-def collect_hourly_spend_from(docs: DataFrame, keep_seq: bool = False) -> DataFrame:
+def collect_hourly_spend_from(
+    docs: DataFrame, keep_seq: bool = False, to_day: Callable[[Column], Column] = strict_day
+) -> DataFrame:
     """Latest valid figures per (ad, hour); ``keep_seq`` adds the winning document's seq."""
-    latest = latest_per_key(parse_hourly_docs(docs), ["ad_id", "time"], ["seq"]).where(F.col("valid"))
+    latest = latest_per_key(parse_hourly_docs(docs, to_day), ["ad_id", "time"], ["seq"]).where(F.col("valid"))
     return latest.select(
         *(["seq"] if keep_seq else []),
         "ad_id",

@@ -8,7 +8,9 @@ insert-or-replace upserts in arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.actions import (
@@ -31,8 +33,8 @@ INSIGHT_SCHEMA = (
 )
 
 
-def parse_insight_docs(docs: DataFrame) -> DataFrame:
-    """Typed view of landed insight documents, one row per input row.
+def parse_insight_docs(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
+    """Typed view of landed insight documents, one row per input row. ``to_day`` reads the day of a date text.
 
     ``table_account_id`` is the landing column, ``account_id`` the document's own value. ``valid`` is true
     for a loadable document; it depends only on the (id, day) key, so invalid rows never share a key with
@@ -65,7 +67,7 @@ def parse_insight_docs(docs: DataFrame) -> DataFrame:
         d["campaign_id"].alias("campaign_id"),
         d["account_id"].alias("account_id"),
         d["date_start"].alias("date_text"),
-        strict_day(d["date_start"]).alias("day"),
+        to_day(d["date_start"]).alias("day"),
         d["spend"].alias("spend_text"),
         d["impressions"].alias("impressions_text"),
         d["actions"].alias("actions"),
@@ -85,9 +87,9 @@ def valid_insight_docs(docs: DataFrame) -> DataFrame:
     return parse_insight_docs(docs).dropDuplicates(["seq"]).where(F.col("valid"))
 
 
-def latest_valid_insights(docs: DataFrame) -> DataFrame:
+def latest_valid_insights(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
     """Newest valid document per (ad id, day), still undecoded beyond the parsed fields."""
-    latest = latest_per_key(parse_insight_docs(docs), ["id", "day"], ["seq"])
+    latest = latest_per_key(parse_insight_docs(docs, to_day), ["id", "day"], ["seq"])
     return latest.where(F.col("valid"))
 
 
@@ -110,13 +112,13 @@ def with_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_insights(docs: DataFrame) -> DataFrame:
+def current_insights(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
     """Current insight rows, one per (ad, day), with every derived column downstream jobs use.
 
     The newest valid document per (ad id, day) is chosen before the action map and name parts are
     computed, so superseded versions are never fully decoded.
     """
-    return with_metrics(latest_valid_insights(docs)).withColumn("date_start", day_timestamp(F.col("day")))
+    return with_metrics(latest_valid_insights(docs, to_day)).withColumn("date_start", day_timestamp(F.col("day")))
 
 
 LOAD_COLUMNS = [
