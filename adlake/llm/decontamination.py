@@ -6,13 +6,14 @@ A document leaks an item when windows of template words agree, in one place of t
 the item, and when the values behind the placeholders map consistently: the same value of the item always
 became the same value of the document. Words added or left out move the rest of the item along by a few
 places, which still counts as one place. Short items have shorter windows, so that one other word doesn't
-touch most of them.
+touch most of them. An item of fewer than eight words is one window, and found only if its values are the same
+too, since its template may be common speech. In scripts without spaces, each character counts as a word.
 
 Only documents that can match are reduced to templates: the longest plain word of every window of an item
 is its anchor, and a document that matches a window holds its anchor.
 
-Defined cases: null and empty texts match nothing; items of fewer than eight template words, or made of placeholders
-mostly, cannot be recognised; repeated rows of an id are reported once; documents without an id are not
+Defined cases: null and empty texts match nothing; items made of placeholders mostly cannot be recognised, and those
+of a word or two are found wherever these stand together; repeated rows of an id are reported once; documents without an id are not
 reported; an empty table on either side gives an empty result; other columns are ignored.
 """
 
@@ -27,6 +28,9 @@ from adlake.llm.words import SPACE_CHARS
 WINDOW, SHORT_WINDOW = 8, 4
 #: From this many words on, half of an item's long windows are left when one word in its middle is replaced.
 LONG_ITEM = 3 * WINDOW - 1
+#: Scripts that don't put spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg ton tons lb lbs pound pounds oz ounce ounces "
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
@@ -34,12 +38,17 @@ UNITS = (
 ).split()
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with the characters of unspaced scripts set apart."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+
+
 def template(text: Column) -> Column:
     """Array of (word, value) of a text: a plain word with a null value, or a placeholder and its value.
 
     Each step maps the array of the step before, so no step looks up other elements of the whole text.
     """
-    tokens = F.filter(F.split(text, f"[{SPACE_CHARS}]+"), lambda t: t.rlike(r"[\p{L}\p{N}]"))
+    tokens = F.filter(F.split(spaced(text), f"[{SPACE_CHARS}]+"), lambda t: t.rlike(r"[\p{L}\p{N}]"))
     before = F.concat(F.array(F.lit(".")), tokens)
     pairs = F.filter(F.arrays_zip(tokens.alias("token"), before.alias("before")), lambda p: p["token"].isNotNull())
     # A capital opens a sentence after an end mark, and is part of a name elsewhere.
@@ -79,41 +88,41 @@ def template(text: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, lengths: Column) -> DataFrame:
-    """Windows of the templates of ``texts`` (key, text): key, place, hash, values and plain words.
+    """Windows of the templates of ``texts`` (key, text): key, n_words of the text, place, length, hash, values and plain words.
 
-    ``lengths`` is the array of window lengths for a text of ``n_words`` template words. A window needs plain
+    ``lengths`` is the array of window lengths for a text of ``n_words`` template words, ``unspaced`` or not. A window needs plain
     words for at least half of its length.
     """
-    reduced = texts.select(key, template(F.col("text")).alias("words"))
+    reduced = texts.select(key, template(F.col("text")).alias("words"), F.col("text").rlike(UNSPACED).alias("unspaced"))
     # Windows are built side by side, so that a row holds one window and not all words of its text.
-    last = F.greatest(F.size("words") - (SHORT_WINDOW - 1), F.lit(0))
-    shifted = [F.slice("words", F.lit(k + 1), last).alias(f"w{k}") for k in range(WINDOW)]
+    shifted = [F.slice("words", F.lit(k + 1), F.size("words")).alias(f"w{k}") for k in range(WINDOW)]
     windows = reduced.select(
-        key, F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*shifted)).alias("place", "at")
+        key, "unspaced", F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*shifted)).alias("place", "at")
     )
     windows = windows.select(
-        key, "place", F.array(*(f"at.w{k}" for k in range(WINDOW))).alias("w"), F.explode(lengths).alias("length")
+        key, "n_words", "place", F.array(*(f"at.w{k}" for k in range(WINDOW))).alias("w"), F.explode(lengths).alias("length")
     )
     # The last places of a text have room for short windows only.
     windows = windows.where(F.get("w", F.col("length") - 1).isNotNull())
-    windows = windows.select(key, "place", "length", F.slice("w", F.lit(1), F.col("length")).alias("w"))
+    windows = windows.select(key, "n_words", "place", "length", F.slice("w", F.lit(1), F.col("length")).alias("w"))
     plain = F.transform(F.filter("w", lambda x: x["value"].isNull()), lambda x: x["word"])
     return windows.select(
         key,
+        "n_words",
         "place",
         "length",
         F.xxhash64(F.col("w.word")).alias("hash"),
         F.filter(F.col("w.value"), lambda v: v.isNotNull()).alias("values"),
         plain.alias("plain"),
-    ).where(F.size("plain") * 2 >= F.col("length")).drop("length")
+    ).where(F.size("plain") * 2 >= F.col("length"))
 
 
 def anchored(docs: DataFrame, windows: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
     """Rows of ``docs`` that hold the longest plain words of at least ``share`` of the ``windows`` of some item."""
-    runs = F.flatten(F.transform("plain", lambda w: F.split(w, r"[^\p{L}]+")))
+    runs = F.flatten(F.transform("plain", lambda w: F.split(w, NOT_IN_WORDS)))
     longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("word"))))["word"]
     anchors = windows.groupBy("item_id", longest.alias("word")).agg(F.count_distinct("place").alias("windows"))
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    words = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower(spaced(F.col("text"))), NOT_IN_WORDS))).alias("word"))
     found = (
         words.join(anchors, "word")
         .groupBy("doc_id", "item_id")
@@ -135,16 +144,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, consis
     values that each map to a single value of the document.
     """
     long, short, n_words = F.lit(WINDOW), F.lit(SHORT_WINDOW), F.col("n_words")
-    of_item = F.when(n_words >= LONG_ITEM, F.array(long)).when(n_words >= WINDOW, F.array(short))
+    # Four characters say less than four words.
+    of_item = F.when(n_words < WINDOW, F.array(n_words)).when((n_words >= LONG_ITEM) | F.col("unspaced"), F.array(long))
+    of_item = of_item.otherwise(F.array(short))
     items = template_windows(benchmark.select("item_id", "text").dropDuplicates(), "item_id", of_item)
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("n_windows"))
+    # At most eight lengths are in use.
+    lengths = [F.lit(row["length"]) for row in items.select("length").distinct().collect()]
+    if not lengths:
+        lengths = [long]
     candidates = anchored(docs.select("doc_id", "text"), items, sizes, share)
-    found = template_windows(candidates, "doc_id", F.array(long, short)).drop("plain")
-    theirs = items.select("item_id", F.col("place").alias("item_place"), "hash", F.col("values").alias("item_values"))
+    found = template_windows(candidates, "doc_id", F.array(*lengths)).select("doc_id", "place", "hash", "values")
+    theirs = items.select("item_id", "n_words", F.col("place").alias("item_place"), "hash", F.col("values").alias("item_values"))
+    certain = (n_words >= WINDOW) | (F.col("values") == F.col("item_values"))
     pairs = F.arrays_zip(F.col("item_values").alias("ours"), F.col("values").alias("theirs"))
     union = lambda sets: F.array_distinct(F.flatten(sets))
     shifts = (
         found.join(theirs, "hash")
+        .where(certain)
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), union(F.collect_set(pairs)).alias("pairs"))
     )
