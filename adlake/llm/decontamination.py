@@ -28,8 +28,10 @@ from adlake.llm.words import SPACE_CHARS
 WINDOW, SHORT_WINDOW = 8, 4
 #: From this many words on, half of an item's long windows are left when one word in its middle is replaced.
 LONG_ITEM = 3 * WINDOW - 1
-#: Scripts that don't put spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Blocks of scripts that don't put spaces between words: Thai and Lao, Burmese, Khmer, Japanese syllables, Han characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+#: All of them lie here; one range is quick to rule out for most texts.
+BEYOND = r"[\u0E00-\x{10FFFF}]"
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg ton tons lb lbs pound pounds oz ounce ounces "
@@ -40,7 +42,7 @@ UNITS = (
 
 def spaced(text: Column) -> Column:
     """``text`` with the characters of unspaced scripts set apart."""
-    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    return F.when(text.rlike(BEYOND), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
 
 
 def template(text: Column) -> Column:
