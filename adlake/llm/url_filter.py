@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,25 +99,43 @@ def alike(one: Column, other: Column, chance: float) -> Column:
     return F.arrays_overlap(ours, theirs) & close
 
 
-def directory_branches(templates: DataFrame, chance: float = 0.05, most_models: int = 100) -> DataFrame:
+def directory_branches(templates: DataFrame, chance: float = 0.05, at_once: int = 100) -> DataFrame:
     """host, directory, branch, labelled and blocked of every directory of ``templates``.
 
-    The largest directories of a host and depth that aren't alike are models; every directory, labelled or not,
-    belongs to the branch of the largest model that it is like, or to one of its own.
+    From the largest directory of a host and depth to the smallest, one that isn't like any model before it is a
+    model too; every directory, labelled or not, belongs to the branch of the largest model that it is like.
+    Models are found ``at_once`` directories at a time, until every directory has one. Directories that hold the
+    same numbers of the same kinds are like the same models, so only the first of them is compared.
     """
+    alike_in = ["host", "depth", "pages", "kinds"]
     directories = (
         templates.groupBy("host", "directory", "child")
         .agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
         .groupBy("host", "directory", F.size(F.split("directory", "/")).alias("depth"))
         .agg(
             *(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")),
-            F.map_from_entries(F.collect_list(F.struct("child", "pages"))).alias("children"),
+            F.array_sort(F.collect_list(F.struct("child", "pages"))).alias("kinds"),
         )
     )
-    directory = F.struct("pages", "directory", "children")
+    folder = new_folder(templates.sparkSession, "url-branches")
+    directories = stored(directories, f"{folder}/directories")
+    rest = directories.groupBy(*alike_in).agg(F.min("directory").alias("directory"))
+    found: list[DataFrame] = []
+    while not found or not rest.isEmpty():
+        compared = stored(with_model(rest, chance, at_once), f"{folder}/compared-{len(found)}")
+        found.append(compared.where("branch is not null"))
+        rest = compared.where("branch is null").drop("branch")
+    branches = reduce(DataFrame.unionAll, found).drop("directory")
+    return directories.join(branches, alike_in).select("host", "directory", "branch", "labelled", "blocked")
+
+
+def with_model(directories: DataFrame, chance: float, most: int) -> DataFrame:
+    """Adds ``branch``, the largest model that a directory is like, null if none. The models of a host and depth are
+    those of its ``most`` largest directories that aren't like a larger one."""
+    directory = F.struct("pages", "directory", F.map_from_entries("kinds").alias("children"))
     largest = Window.partitionBy("host", "depth").orderBy(F.desc("pages"), "directory")
     # A map can't be sorted by, so the rank goes first.
-    ranked = directories.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= most_models)
+    ranked = directories.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= most)
     models = ranked.groupBy("host", "depth").agg(
         F.map_from_entries(F.collect_list(F.struct("rank", directory))).alias("by_rank"), F.max("rank").alias("n")
     )
@@ -128,9 +147,7 @@ def directory_branches(templates: DataFrame, chance: float = 0.05, most_models:
     )
     models = models.select("host", "depth", unlike.alias("models"))
     first = F.get(F.filter("models", lambda m: alike(m, directory, chance)), F.lit(0))
-    return directories.join(models, ["host", "depth"]).select(
-        "host", "directory", F.coalesce(first["directory"], "directory").alias("branch"), "labelled", "blocked"
-    )
+    return directories.join(models, ["host", "depth"]).select(*directories.columns, first["directory"].alias("branch"))
 
 
 def template_purity(templates: DataFrame, strength: float = 5.0) -> DataFrame:
