@@ -1,8 +1,8 @@
 """Insert-or-replace upserts into partitioned Parquet tables.
 
-A batch is merged with the existing rows of the partitions it touches (days of the insight table, feeds
-of the entity table); the newest version per key wins. The merged rows are staged in the shared
-checkpoint folder and then written over exactly the touched partitions (dynamic partition overwrite), so
+The newest rows of a batch are staged in the shared checkpoint folder and merged with the existing rows of
+the partitions they touch (days of the insight table, feeds of the entity table); the newest version per key
+wins. The merged rows are written over exactly the touched partitions (dynamic partition overwrite), so
 untouched partitions are never rewritten. A pointer names the staged copy while the table is overwritten:
 if that is interrupted, the next upsert of the table finishes it first. Re-applying a batch, or applying
 batches in any split, gives the same table because the highest ``order_col`` always wins. An empty batch
@@ -49,6 +49,16 @@ def _apply_staged(spark: SparkSession, stage: str, table_path: str, part_col: st
     )
 
 
+def _stage(rows: DataFrame, keys: Sequence[str], order_col: str, part_col: str, staging_root: str) -> str:
+    """Write the newest of ``rows`` per key to a new folder and return its path.
+
+    A task writes a file for every partition value it holds. Rebalancing by that column gives each value few
+    tasks, and lets Spark split a large one and join small ones by their measured sizes."""
+    stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
+    latest_per_key(rows, keys, [order_col]).hint("rebalance", part_col).write.partitionBy(part_col).parquet(stage)
+    return stage
+
+
 def _point(spark: SparkSession, pointer: str, stage: str | None) -> None:
     """Name the staged copy that is being applied. Losing the pointer while it is replaced does no harm: the
     table is complete both before an overwrite starts and after it ends."""
@@ -77,26 +87,19 @@ def upsert_partitioned(
     versions always share a partition; its distinct values (days, feeds) are few and listed on the driver."""
     pointer = f"{staging_root.rstrip('/')}/applying-{hashlib.sha256(table_path.encode()).hexdigest()[:16]}"
     finish_interrupted(spark, pointer, table_path, part_col)
-    # The batch is read twice (the partitions it touches, then the merge); keeping it avoids deriving it
-    # twice. Callers bound a batch's size (a micro-batch, a backfill batch, one poll).
-    batch = batch.persist()
-    try:
-        touched = [r[0] for r in batch.select(part_col).distinct().collect()]
-        if not touched:
-            return 0
-        merged_input = batch
-        if table_exists(spark, table_path):
-            existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
-            merged_input = existing.unionByName(batch.select(*existing.columns))
-        merged = latest_per_key(merged_input, list(keys), [order_col])
-        # A task writes a file for every partition value it holds. Rebalancing by that column gives each
-        # value few tasks, and lets Spark split a large one and join small ones by their measured sizes.
-        stage = f"{staging_root.rstrip('/')}/upsert-stage-{new_run_id()}"
-        merged.hint("rebalance", part_col).write.partitionBy(part_col).parquet(stage)
-        _point(spark, pointer, stage)
-        _apply_staged(spark, stage, table_path, part_col)
+    # Staging derives the batch once, whatever its size; the touched partitions are then known from the files.
+    stages = [_stage(batch, keys, order_col, part_col, staging_root)]
+    staged = spark.read.schema(batch.schema).parquet(stages[0])
+    touched = [r[0] for r in staged.select(part_col).distinct().collect()]
+    if touched and table_exists(spark, table_path):
+        existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
+        if not existing.isEmpty():
+            merged = existing.unionByName(staged.select(*existing.columns))
+            stages.append(_stage(merged, keys, order_col, part_col, staging_root))
+    if touched:
+        _point(spark, pointer, stages[-1])
+        _apply_staged(spark, stages[-1], table_path, part_col)
         _point(spark, pointer, None)
+    for stage in stages:
         _delete(spark, stage)
-        return len(touched)
-    finally:
-        batch.unpersist()
+    return len(touched)

@@ -34,20 +34,17 @@ def load_insight_batch(
     Invalid documents are appended to the dead letters; the newest row per (ad, day) is upserted into the
     day-partitioned insight table, rewriting only the days the batch touches; then every report whose
     rows were in the batch is recorded as 'written' in the job log, after its rows are stored. An
-    empty batch changes nothing.
+    empty batch changes nothing. The batch is read once for each of these steps and never kept as a whole,
+    so it may be as large as the landed table.
     """
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            return 0
-        insight_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
-        rows = current_insights(batch).select(*LOAD_COLUMNS, "adset_id", "campaign_id", "seq", "day")
-        touched = upsert_partitioned(spark, rows, table_path, ["id", "date_start"], "seq", "day", staging_root)
-        written = job_events(batch.select("report_id", "account_id").distinct(), F.lit("written"))
-        written.write.mode("append").parquet(job_events_path)
-        return touched
-    finally:
-        batch.unpersist()
+    if batch.isEmpty():
+        return 0
+    insight_dead_letters(batch).write.mode("append").parquet(dead_letter_path)
+    rows = current_insights(batch).select(*LOAD_COLUMNS, "adset_id", "campaign_id", "seq", "day")
+    touched = upsert_partitioned(spark, rows, table_path, ["id", "day"], "seq", "day", staging_root)
+    written = job_events(batch.select("report_id", "account_id").distinct(), F.lit("written"))
+    written.write.mode("append").parquet(job_events_path)
+    return touched
 
 
 LOAD_SCHEMA = "seq_from bigint, seq_to bigint, touched_days int, table_rows bigint"

@@ -189,3 +189,12 @@ def test_interrupted_upsert_is_finished_and_damage_is_not_an_empty_table(spark,
         file.write("not parquet")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         upsert.table_exists(spark, damaged)
+
+
+def test_landed_batches_are_loaded_without_keeping_them(spark, monkeypatch):
+    docs = spark.read.parquet(os.path.join(data_dir("odd"), "insight_docs.parquet"))
+    base = tempfile.mkdtemp(prefix="load-unkept-")
+    table, letters, events, staging = (os.path.join(base, n) for n in ("insights", "dead", "events", "staging"))
+    monkeypatch.setattr(type(docs), "persist", lambda *_: pytest.fail("a whole batch was kept"))
+    assert load_insight_batch(spark, docs, table, letters, events, staging) > 0
+    assert rows_of(read_insight_table(spark, table)) == rows_of(insights.load_daily_insights_from(docs))
