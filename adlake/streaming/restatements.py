@@ -18,19 +18,18 @@ def load_insight_stream(spark: SparkSession, docs_stream: DataFrame, base: str)
     """Run the streaming insight load into ``base``; returns the insight table path.
 
     Each micro-batch dead-letters invalid documents and upserts its newest rows per (ad, day) into the
-    day-partitioned insight table.
+    day-partitioned insight table. It is read once for each step and never kept as a whole, as the first one
+    holds all that has landed so far.
     """
     table = f"{base}/insights"
     letters = f"{base}/dead_letters"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         insight_dead_letters(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{letters}/batch_id={batch_id}"
         )
         rows = current_insights(batch).select(*LOAD_COLUMNS, "seq", "day")
-        upsert_partitioned(spark, rows, table, ["id", "date_start"], "seq", "day", f"{base}/staging")
-        batch.unpersist()
+        upsert_partitioned(spark, rows, table, ["id", "day"], "seq", "day", f"{base}/staging")
 
     run_available_now(docs_stream, f"{base}/checkpoint", apply)
     return table

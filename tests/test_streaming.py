@@ -132,3 +132,12 @@ def test_stream_of_only_invalid_documents_gives_an_empty_table(spark):
         "ad_id:string", "time:timestamp_ntz", "spend:decimal(18,2)", "install:bigint", "click:bigint"
     ]
     assert spark.read.parquet(os.path.join(base, "dead_letters")).count() == 2
+
+
+def test_restatements_are_loaded_without_keeping_a_batch(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("a whole batch was kept")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", fail)
+    got = restatements.stream_restatements_into(spark, data_dir("odd"), tempfile.mkdtemp(prefix="stream-unkept-"))
+    assert got.count() == insights.load_daily_insights(spark, data_dir("odd")).count() > 0
