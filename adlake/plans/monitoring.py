@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.jsondoc import key_text, non_empty, parse_doc
+from adlake.operators.latest import spread_by_key
 from adlake.plans.entities import current_feed
 from adlake.plans.hourly import collect_hourly_spend_from, parse_hourly_docs
 from adlake.plans.insights import current_insights
@@ -128,9 +129,11 @@ def document_fields(spark: SparkSession, root: str) -> DataFrame:
     sources = {ENTITY_DOCS: F.col("feed"), INSIGHT_DOCS: F.lit("insight"), HOURLY_DOCS: F.lit("hourly")}
     shapes = None
     for table, source in sources.items():
-        docs = read_table(spark, root, table).select(source.alias("source"), "seq", "fetched_at", _shape(F.col("json")).alias("shape"))
+        docs = read_table(spark, root, table)
+        shaped = docs.select(source.alias("source"), "seq", "fetched_at", _shape(F.col("json")).alias("shape"))
         counted = (
-            docs.dropDuplicates(["seq"])
+            spread_by_key(shaped, docs.count(), ["seq"])
+            .dropDuplicates(["seq"])
             .where("shape is not null")
             .groupBy("source", "shape")
             .agg(F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))

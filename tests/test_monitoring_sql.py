@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlake.operators import latest
 from adlake.plans import monitoring, monitoring_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
@@ -21,3 +22,10 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), duck_for(root), sql)
+
+
+def test_fields_of_large_tables_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 20, raising=False)
+    fields = monitoring.document_fields(spark, data_dir("odd"))
+    assert_same(fields, duck_for(data_dir("odd")), monitoring_sql.DOCUMENT_FIELDS_SQL)
+    assert "REPARTITION_BY_NUM" in fields._jdf.queryExecution().toString()
