@@ -24,7 +24,7 @@ from adlake.functions.actions import (
 from adlake.functions.adnames import AD_NAME_FIELDS, ad_name_parts
 from adlake.functions.dates import day_timestamp, lookback_start, strict_day, utc_date
 from adlake.functions.jsondoc import is_json_object, key_text, non_empty, parse_doc
-from adlake.operators.latest import latest_per_key
+from adlake.operators.latest import latest_per_key, spread_by_key
 from adlake.sources.landed import INSIGHT_DOCS, read_table
 
 INSIGHT_SCHEMA = (
@@ -89,7 +89,11 @@ def valid_insight_docs(docs: DataFrame) -> DataFrame:
 
 def latest_valid_insights(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
     """Newest valid document per (ad id, day), still undecoded beyond the parsed fields."""
-    latest = latest_per_key(parse_insight_docs(docs, to_day), ["id", "day"], ["seq"])
+    parsed = parse_insight_docs(docs, to_day)
+    # Documents that are dropped below get a key of their own, so that they don't all meet in one task.
+    id_or_seq = F.when(F.col("valid"), F.col("id")).otherwise(F.col("seq").cast("string"))
+    keyed = parsed.withColumns({"id": id_or_seq, "day": F.when(F.col("valid"), F.col("day"))})
+    latest = latest_per_key(spread_by_key(keyed, docs.count(), ["id", "day"]), ["id", "day"], ["seq"])
     return latest.where(F.col("valid"))
 
 

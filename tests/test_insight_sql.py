@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlake.operators import latest
 from adlake.plans import insights, insights_sql, rollups, rollups_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
@@ -31,3 +32,10 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), duck_for(root), sql)
+
+
+def test_large_tables_are_loaded_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 20, raising=False)
+    rows = insights.load_daily_insights(spark, data_dir("odd"))
+    assert_same(rows, duck_for(data_dir("odd")), insights_sql.LOAD_DAILY_INSIGHTS_SQL)
+    assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().toString()
