@@ -97,7 +97,7 @@ def load_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str,
     announced = announced_completions(validate_notifications_from(tables[NOTIFICATIONS], rules.allowed_apps))
     announced = announced.withColumn("day", F.to_date("received_at"))
     for name, rows, keys, order in (
-        ("daily", daily, ["id", "date_start"], "seq"),
+        ("daily", daily, ["id", "day"], "seq"),
         ("hourly", hourly, ["ad_id", "time"], "seq"),
         ("announced", announced, ["delivery_id", "report_id"], "received_at"),
     ):
