@@ -25,7 +25,8 @@ def action_count(value: Column) -> Column:
 def action_map(actions: Column) -> Column:
     """Map of action type to count, the last occurrence of a type winning; null or [] gives {}.
 
-    Earlier duplicates are filtered out first, because ``map_from_entries`` rejects repeated keys.
+    Earlier duplicates are filtered out first, because ``map_from_entries`` rejects repeated keys. Few lists have any,
+    so only those are compared action by action.
     """
     arr = F.coalesce(actions, F.array().cast(ACTIONS_SCHEMA))
     typed = F.filter(arr, lambda a: a["action_type"].isNotNull())
@@ -36,9 +37,10 @@ def action_map(actions: Column) -> Column:
             lambda b: b["action_type"] == a["action_type"],
         ),
     )
+    types = F.transform(typed, lambda a: a["action_type"])
     return F.map_from_entries(
         F.transform(
-            last_only,
+            F.when(F.size(F.array_distinct(types)) < F.size(types), last_only).otherwise(typed),
             lambda a: F.struct(a["action_type"].alias("key"), action_count(a["value"]).alias("value")),
         )
     ).cast("map<string,bigint>")

@@ -23,19 +23,14 @@ def ad_name_parts(name: Column) -> Column:
     the parts directly; ages are split on 'x' or 'X'. Text parts and gender are lowercased; ages beyond
     the 32-bit range give null.
     """
-    ok = name.rlike(AD_NAME_PATTERN)
-    parts = F.split(name, "_", 7)
+    parts = F.when(name.rlike(AD_NAME_PATTERN), F.split(name, "_", 7))
     ages = F.split(parts.getItem(4), "[xX]", 2)
-
-    def when_ok(col: Column) -> Column:
-        return F.when(ok, col)
-
     return F.struct(
-        when_ok(F.lower(parts.getItem(0))).alias("code"),
-        when_ok(F.lower(parts.getItem(1))).alias("region"),
-        when_ok(F.lower(parts.getItem(2))).alias("creative"),
-        when_ok(F.lower(parts.getItem(3))).alias("gender"),
-        when_ok(ages.getItem(0).try_cast("int")).alias("age_min"),
-        when_ok(ages.getItem(1).try_cast("int")).alias("age_max"),
-        when_ok(F.lower(parts.getItem(5))).alias("audience"),
+        F.lower(parts.getItem(0)).alias("code"),
+        F.lower(parts.getItem(1)).alias("region"),
+        F.lower(parts.getItem(2)).alias("creative"),
+        F.lower(parts.getItem(3)).alias("gender"),
+        ages.getItem(0).try_cast("int").alias("age_min"),
+        ages.getItem(1).try_cast("int").alias("age_max"),
+        F.lower(parts.getItem(5)).alias("audience"),
     )

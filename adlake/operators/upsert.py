@@ -4,9 +4,10 @@ The newest rows of a batch are staged in the shared checkpoint folder and merged
 the partitions they touch (days of the insight table, feeds of the entity table); the newest version per key
 wins. The merged rows are written over exactly the touched partitions (dynamic partition overwrite), so
 untouched partitions are never rewritten. A pointer names the staged copy while the table is overwritten:
-if that is interrupted, the next upsert of the table finishes it first. Re-applying a batch, or applying
-batches in any split, gives the same table because the highest ``order_col`` always wins. An empty batch
-changes nothing.
+if that is interrupted, the next upsert of the table finishes it first. A table's first batch isn't written
+twice: where the store can rename a folder in one step, the staged copy becomes the table. Re-applying a batch,
+or applying batches in any split, gives the same table because the highest ``order_col`` always wins. An empty
+batch changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from adlake.operators.latest import latest_per_key
 from adlake.operators.tables import new_run_id
 
 
+# Stores that rename a folder in one step; object stores copy its files one by one.
+RENAMED_AT_ONCE = {"file", "hdfs"}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a table at ``path``; only a missing path means no, any other failure is raised."""
     try:
@@ -39,6 +44,16 @@ def _delete(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _become_table(spark: SparkSession, stage: str, table_path: str) -> bool:
+    """Make a staged copy the whole table by renaming it, where that is one step that happens or doesn't."""
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path) for path in (stage, table_path))
+    store = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getUri().getScheme() not in RENAMED_AT_ONCE:
+        return False
+    store.mkdirs(target.getParent())
+    return store.rename(source, target)
+
+
 def _apply_staged(spark: SparkSession, stage: str, table_path: str, part_col: str) -> None:
     (
         spark.read.parquet(stage)
@@ -91,12 +106,13 @@ def upsert_partitioned(
     stages = [_stage(batch, keys, order_col, part_col, staging_root)]
     staged = spark.read.schema(batch.schema).parquet(stages[0])
     touched = [r[0] for r in staged.select(part_col).distinct().collect()]
-    if touched and table_exists(spark, table_path):
+    stored = bool(touched) and table_exists(spark, table_path)
+    if stored:
         existing = spark.read.parquet(table_path).where(F.col(part_col).isin(touched))
         if not existing.isEmpty():
             merged = existing.unionByName(staged.select(*existing.columns))
             stages.append(_stage(merged, keys, order_col, part_col, staging_root))
-    if touched:
+    if touched and (stored or not _become_table(spark, stages[-1], table_path)):
         _point(spark, pointer, stages[-1])
         _apply_staged(spark, stages[-1], table_path, part_col)
         _point(spark, pointer, None)

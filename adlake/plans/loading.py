@@ -85,13 +85,13 @@ def intern_specs(spark: SparkSession, adset_docs: DataFrame, dictionary_path: st
     """
     specs = (
         with_targeting(valid_entity_docs(adset_docs, "adset").select("id", "seq", "json"))
-        .where(F.col("spec_key").isNotNull())
         .groupBy("spec_key")
         .agg(
             F.first("targeting_spec_id").alias("spec_id"),
             F.first("clauses").cast("int").alias("clauses"),
             F.min("seq").alias("first_seq"),
         )
+        .where(F.col("clauses") > 0)
     )
     stored = spark.read.parquet(dictionary_path) if table_exists(spark, dictionary_path) else None
     new = specs if stored is None else specs.join(stored.select("spec_key"), "spec_key", "left_anti")

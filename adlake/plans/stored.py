@@ -86,8 +86,8 @@ def typed_tables(changes: DataFrame, business: DataFrame) -> dict[str, DataFrame
 def spec_uses(changes: DataFrame) -> DataFrame:
     """Each targeting spec with each ad set that has it, and when it was first seen there."""
     specs = entities.with_targeting(entities.valid_entity_docs(changes, "adset").select("id", "seq", "json"))
-    uses = specs.where(F.col("spec_key").isNotNull()).groupBy(F.col("targeting_spec_id").alias("spec_id"), F.col("id").alias("adset_id"))
-    return uses.agg(F.first("clauses").cast("int").alias("clauses"), F.min("seq").alias("first_seq"))
+    uses = specs.groupBy(F.col("targeting_spec_id").alias("spec_id"), F.col("id").alias("adset_id"))
+    return uses.agg(F.first("clauses").cast("int").alias("clauses"), F.min("seq").alias("first_seq")).where(F.col("clauses") > 0)
 
 
 def apply_changes(
@@ -115,6 +115,8 @@ def apply_poll(spark: SparkSession, poll: DataFrame, number: int, business: Data
     if published_path(spark, base, f"applied_{number}"):
         return False
     if not published_path(spark, base, f"changes_{number}"):
+        # A poll's documents landed together, so few tasks read them all; dealt out, every core parses its share.
+        poll = poll.repartition(spark.sparkContext.defaultParallelism)
         found = {"dead_letters": entities.entity_dead_letters(poll), "changes": poll_changes(poll, stored_versions(spark, base))}
         for name, rows in found.items():
             publish(spark, base, f"{name}_{number}", write_version(rows, base, f"{name}_{number}", new_run_id()))

@@ -198,3 +198,15 @@ def test_landed_batches_are_loaded_without_keeping_them(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "persist", lambda *_: pytest.fail("a whole batch was kept"))
     assert load_insight_batch(spark, docs, table, letters, events, staging) > 0
     assert rows_of(read_insight_table(spark, table)) == rows_of(insights.load_daily_insights_from(docs))
+
+
+def test_first_batch_is_written_once(spark, monkeypatch):
+    from adlake.operators import upsert
+
+    base = tempfile.mkdtemp(prefix="upsert-first-")
+    table, staging = os.path.join(base, "new", "t"), os.path.join(base, "staging")
+    batch = spark.createDataFrame([("a", "1", 1), ("a", "1", 2), ("b", "2", 1)], "id string, day string, seq long")
+    monkeypatch.setattr(upsert, "_apply_staged", lambda *_: pytest.fail("a new table was written twice"))
+    assert upsert.upsert_partitioned(spark, batch, table, ["id", "day"], "seq", "day", staging) == 2
+    assert sorted((r.id, r.seq) for r in spark.read.parquet(table).collect()) == [("a", 2), ("b", 1)]
+    assert not os.listdir(staging)

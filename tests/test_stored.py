@@ -79,3 +79,15 @@ def test_restatements_reach_the_cold_part(spark):
     late = restated.unionByName(restated.where("clicks in (5, 50)").withColumn("account_id", F.lit("late")))
     found = views.refresh_hot_cold(spark, late, base, cutoff)
     assert rows_of(found, found.columns) == rows_of(views.account_day_totals(late), found.columns)
+
+
+def test_targeting_is_parsed_once(spark):
+    # Ad sets made up for the test: two with the same targeting, one without any.
+    texts = ['{"id":"%s","targeting":{"moms":[{"id":"1","name":"m"}]}}' % i for i in "ab"] + ['{"id":"c"}']
+    docs = spark.range(3).selectExpr(
+        "id seq", "'adset' feed", "'1' account_id", "1 snapshot", "timestamp'2024-01-01' fetched_at", f"array({', '.join(map(repr, texts))})[int(id)] json"
+    )
+    assert [r.ad_sets for r in entities.spec_dictionary_from(docs).collect()] == [2] and stored.spec_uses(docs).count() == 2
+    for specs in (stored.spec_uses(docs), entities.spec_dictionary_from(docs)):
+        plan = specs._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(StructField(targeting,") == 1
