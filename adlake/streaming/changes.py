Change stream (stream_changes): compare documents in Spark, not in Python

Symptom: Detecting the changes among 116,000 polled documents took 100 s in tasks, nearly all of it in Python workers.
Evidence: The stateful Python function ran once per entity, with a few pandas frames each: 9,182 of 9,833 CPU seconds per GB were Python's.
Fix: Each micro-batch is compared with the stored changes by one window per entity. These already hold the fingerprint of each entity's last document, so no other state is kept. Old checkpoints can't be resumed; the first run reads all landed documents again into a new folder.
Effect: at 1 GB of input CPU 1684 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 38 MB; at 6 GB of input CPU 7096 -> 482 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.29 GB, longest task 48 -> 25 s, peak JVM execution memory of a task 35 -> 117 MB; with hot keys, at 1 GB of input CPU 1258 -> 206 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 34 -> 38 MB.

@@ -1,68 +1,55 @@
 """Streaming change detection over polled entity documents.
 
-State per (feed, id) is the fingerprint of its last document, kept in the state store across
-micro-batches and restarts. A document is emitted as 'insert' when its key is new and as 'update' when
-its content differs from the previous document; A, B, A emits all three and A, A emits one. A plain
-``dropDuplicates`` would not do: it forgets order and would drop the return to A.
+A document is emitted as 'insert' when its (feed, id) is new and as 'update' when its content differs from
+the previous document; A, B, A emits all three and A, A emits one. A plain ``dropDuplicates`` would not do:
+it forgets order and would drop the return to A.
+
+Emitted changes are stored with their fingerprint. A document that isn't emitted equals the one before, so an
+entity's last stored change always has the content of its last document: the stored changes are all that a
+micro-batch, or a restart, needs to know of earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlake.functions.jsondoc import content_digest
-from adlake.functions.shipping import ship_by_value
+from adlake.operators.upsert import table_exists
 from adlake.plans.entities import valid_entity_docs
 from adlake.sources.landed import ENTITY_DOCS
 from adlake.streaming.common import job_folder, landed_stream, run_available_now
 
-ship_by_value(__name__)
-
-CHANGE_SCHEMA = "seq long, feed string, id string, snapshot int, change string, fingerprint string"
-STATE_SCHEMA = "fingerprint string, snapshot int, seq long"
-
-
-def emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare each document of one entity with the one before, in (snapshot, seq) order."""
-    feed, entity_id = key
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["snapshot", "seq"])
-    last = state.get[0] if state.exists else None
-    out = []
-    for seq, snapshot, fp in zip(rows["seq"], rows["snapshot"], rows["fingerprint"]):
-        if last is None:
-            out.append((seq, feed, entity_id, snapshot, "insert", fp))
-        elif fp != last:
-            out.append((seq, feed, entity_id, snapshot, "update", fp))
-        last = fp
-        last_snapshot, last_seq = snapshot, seq
-    state.update((last, int(last_snapshot), int(last_seq)))
-    yield pd.DataFrame(out, columns=["seq", "feed", "id", "snapshot", "change", "fingerprint"])
 
-
-def change_stream(docs_stream: DataFrame) -> DataFrame:
-    """Stream of emitted changes (with the fingerprint that was stored) from a stream of entity docs."""
-    valid = valid_entity_docs(docs_stream).select(
+def fingerprinted(docs: DataFrame) -> DataFrame:
+    """Valid entity documents with the fingerprint of their content."""
+    return valid_entity_docs(docs).select(
         "seq", "feed", "id", "snapshot", content_digest(F.col("json")).alias("fingerprint")
     )
-    return valid.groupBy("feed", "id").applyInPandasWithState(
-        emit_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+
+def changes_of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Changes among the documents of one batch; ``rows`` are these documents and the changes of earlier batches."""
+    in_order = Window.partitionBy("feed", "id").orderBy("batch_id", "snapshot", "seq")
+    before = F.lag("fingerprint").over(in_order)
+    change = F.when(before.isNull(), "insert").when(before != F.col("fingerprint"), "update")
+    compared = rows.select("batch_id", "seq", "feed", "id", "snapshot", change.alias("change"), "fingerprint")
+    return compared.where((F.col("batch_id") == batch_id) & F.col("change").isNotNull()).drop("batch_id")
 
 
 def stream_changes_into(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    out = f"{base}/changes"
+    # Not "changes" and "checkpoint": these belong to an earlier version, whose checkpoints can't be resumed.
+    out = f"{base}/change_log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        if table_exists(spark, out):
+            rows = rows.unionByName(spark.read.parquet(out).where(F.col("batch_id") < batch_id).select(*rows.columns))
         # One folder per micro-batch, replaced if the batch is replayed after a failure.
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        changes_of_batch(rows, batch_id).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    stream = change_stream(landed_stream(spark, root, ENTITY_DOCS, max_files_per_trigger))
-    run_available_now(stream, f"{base}/checkpoint", write)
+    stream = fingerprinted(landed_stream(spark, root, ENTITY_DOCS, max_files_per_trigger))
+    run_available_now(stream, f"{base}/change_log_checkpoint", write)
     return spark.read.parquet(out).select("seq", "feed", "id", "change")
 
 

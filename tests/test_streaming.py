@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from adlake.plans import entities, hourly, insights, reports
@@ -15,6 +16,7 @@ from adlake.streaming import hourly as hourly_stream
 from adlake.streaming.common import job_folder
 from tests.compare import spark_rows
 from tests.conftest import data_dir
+from tests.test_cases import entity_frame
 
 
 def split_table(src_root: str, dst_root: str, name: str, order: str, parts: int) -> list[str]:
@@ -86,6 +88,22 @@ def test_stream_changes_equals_batch(spark):
     same(again, expected)
 
 
+def test_changes_are_found_across_batches_without_python_state(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("documents were compared in Python")
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", fail)
+    # Documents made up for the test: each list is one batch, a row comes twice, and a feed is missing.
+    a, b, other = {"id": "1", "name": "a"}, {"id": "1", "name": "b"}, {"id": "2"}
+    batches = [[(1, "ad", 1, a), (2, None, 1, other)], [(3, "ad", 2, a), (4, None, 2, other)], [(5, "ad", 3, b), (5, "ad", 3, b)], [(6, "ad", 4, a)]]
+    live, base = tempfile.mkdtemp(prefix="stream-live-"), tempfile.mkdtemp(prefix="stream-out-")
+    for batch in batches:
+        entity_frame(spark, batch).coalesce(1).write.mode("append").parquet(os.path.join(live, "entity_docs.parquet"))
+        result = changes.stream_changes_into(spark, live, base)
+    expected = [(1, "ad", "1", "insert"), (2, None, "2", "insert"), (5, "ad", "1", "update"), (6, "ad", "1", "update")]
+    assert sorted(tuple(row) for row in result.collect()) == expected
+
+
 def test_stream_completions_equals_batch(spark):
     result, again = staged_run(spark, "notifications", "received_at", completions.stream_completions_into)
     expected = reports.completed_report_ids(spark, data_dir("odd")).select("report_id", "first_received_at")
