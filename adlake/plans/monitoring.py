Ads to pause (pause_candidates): parse hourly documents once per step

Symptom: Finding the ads to pause among 156,000 hourly documents took 63 s in tasks, all of it in one stage of four tasks.
Evidence: Spark moved the filter on the last two days into the scan. There its condition named the JSON parse 72 times, and the one for the latest day 48 times.
Fix: Older documents are dropped by their date field alone before the rest is read. The latest day is taken without a filter, and the null-safe join of ad ids adds no null check to the scan.
Effect: at 1 GB of input CPU 886 -> 220 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4423 -> 520 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 244 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 968 -> 198 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 69 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -36,13 +36,15 @@ def pause_candidates(
     """
     docs = read_table(spark, root, HOURLY_DOCS)
     if as_of is None:
-        last = parse_hourly_docs(docs).where("valid").agg(F.max(F.to_date("time"))).scalar()
+        last = parse_hourly_docs(docs).agg(F.max(F.when(F.col("valid"), F.to_date("time")))).scalar()
     else:
         last = F.lit(as_of).cast("date")
-    day = F.to_date("time")
+    # Older documents are dropped here, by the one field that tells: a filter on the hourly rows would be moved into
+    # the scan and parse each document anew for every field of its condition.
+    both_days = last.cast("string"), F.date_sub(last, 1).cast("string")
+    recent = docs.where(parse_doc(F.col("json"), "date_start string")["date_start"].isin(*both_days))
     totals = (
-        collect_hourly_spend_from(docs)
-        .where((day <= last) & (day >= F.date_sub(last, 1)))
+        collect_hourly_spend_from(recent)
         .groupBy("ad_id")
         .agg(
             F.max_by("account_id", "time").alias("account_id"),
@@ -55,8 +57,9 @@ def pause_candidates(
         .where((F.col("spend") >= F.lit(min_spend)) & (F.col("installs") == 0))
     )
     status = parse_doc(F.col("json"), "effective_status string")["effective_status"]
-    stopped = current_feed(read_table(spark, root, ENTITY_DOCS), "ad").where(status != "ACTIVE").select(F.col("id").alias("ad_id"))
-    return totals.join(stopped, "ad_id", "left_anti").drop("installs")
+    stopped = current_feed(read_table(spark, root, ENTITY_DOCS), "ad").where(status != "ACTIVE")
+    # Neither id is ever null. A plain comparison would check that again in the scan, with parses of its own.
+    return totals.join(stopped, F.col("ad_id").eqNullSafe(F.col("id")), "left_anti").drop("installs")
 
 
 def launch_cohorts(spark: SparkSession, root: str) -> DataFrame:
