Daily insights (load_daily_insights): shuffle documents without their parsed fields

Symptom: Loading 1.04 million daily documents from 0.08 GB of files shuffled 229 MB.
Evidence: Each row carried its whole text and, beside it, the names, figures and action list parsed from that text.
Fix: Only the key is parsed before the newest document is chosen. Names and figures are parsed afterwards, from the chosen documents alone. Jobs that don't return the text keep their plans.
Effect: at 1 GB of input CPU 539 -> 500 s, shuffle 2.89 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 386 -> 285 MB; at 6 GB of input CPU 2278 -> 2386 s, shuffle 17.45 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 386 -> 285 MB; with hot keys, at 1 GB of input CPU 496 -> 526 s, shuffle 2.89 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 386 -> 285 MB.

@@ -27,14 +27,25 @@ from adlake.functions.jsondoc import is_json_object, key_text, non_empty, parse_
 from adlake.operators.latest import latest_per_key, spread_by_key
 from adlake.sources.landed import INSIGHT_DOCS, read_table
 
-INSIGHT_SCHEMA = (
-    "ad_id variant, ad_name string, adset_id string, campaign_id string, account_id string, "
-    f"date_start string, spend string, impressions string, actions {ACTIONS_SCHEMA}"
-)
+KEY_SCHEMA = "ad_id variant, date_start string"
+NAMES_SCHEMA = "ad_name string, adset_id string, campaign_id string, account_id string"
+FIGURES_SCHEMA = f"spend string, impressions string, actions {ACTIONS_SCHEMA}"
+INSIGHT_SCHEMA = f"ad_id variant, {NAMES_SCHEMA}, date_start string, {FIGURES_SCHEMA}"
+
+
+def insight_names(doc: Column) -> list[Column]:
+    return [doc[name].alias(name) for name in ("ad_name", "adset_id", "campaign_id", "account_id")]
+
 
+def insight_figures(doc: Column) -> list[Column]:
+    return [doc["spend"].alias("spend_text"), doc["impressions"].alias("impressions_text"), doc["actions"].alias("actions")]
 
-def parse_insight_docs(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
-    """Typed view of landed insight documents, one row per input row. ``to_day`` reads the day of a date text.
+
+def parse_insight_docs(
+    docs: DataFrame, to_day: Callable[[Column], Column] = strict_day, keys_only: bool = False
+) -> DataFrame:
+    """Typed view of landed insight documents, one row per input row. ``to_day`` reads the day of a date text;
+    ``keys_only`` leaves out names and figures.
 
     ``table_account_id`` is the landing column, ``account_id`` the document's own value. ``valid`` is true
     for a loadable document; it depends only on the (id, day) key, so invalid rows never share a key with
@@ -51,7 +62,7 @@ def parse_insight_docs(docs: DataFrame, to_day: Callable[[Column], Column] = str
         F.col("account_id").alias("table_account_id"),
         "fetched_at",
         "json",
-        parse_doc(F.col("json"), INSIGHT_SCHEMA).alias("_d"),
+        parse_doc(F.col("json"), KEY_SCHEMA if keys_only else INSIGHT_SCHEMA).alias("_d"),
     )
     d = F.col("_d")
     fields = parsed.select(
@@ -62,15 +73,10 @@ def parse_insight_docs(docs: DataFrame, to_day: Callable[[Column], Column] = str
         "json",
         key_text(d["ad_id"]).alias("id"),
         d.isNotNull().alias("is_object"),
-        d["ad_name"].alias("ad_name"),
-        d["adset_id"].alias("adset_id"),
-        d["campaign_id"].alias("campaign_id"),
-        d["account_id"].alias("account_id"),
+        *([] if keys_only else insight_names(d)),
         d["date_start"].alias("date_text"),
         to_day(d["date_start"]).alias("day"),
-        d["spend"].alias("spend_text"),
-        d["impressions"].alias("impressions_text"),
-        d["actions"].alias("actions"),
+        *([] if keys_only else insight_figures(d)),
     )
     valid = non_empty(F.col("id")) & F.col("day").isNotNull()
     reason = (
@@ -87,14 +93,24 @@ def valid_insight_docs(docs: DataFrame) -> DataFrame:
     return parse_insight_docs(docs).dropDuplicates(["seq"]).where(F.col("valid"))
 
 
-def latest_valid_insights(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
-    """Newest valid document per (ad id, day), still undecoded beyond the parsed fields."""
-    parsed = parse_insight_docs(docs, to_day)
+def latest_valid_insights(
+    docs: DataFrame, to_day: Callable[[Column], Column] = strict_day, with_text: bool = False
+) -> DataFrame:
+    """Newest valid document per (ad id, day), still undecoded beyond the parsed fields.
+
+    ``with_text`` is for jobs that return the document's text too. The text holds all names and figures,
+    so these are parsed from the chosen documents afterwards instead of being shuffled beside it.
+    """
+    parsed = parse_insight_docs(docs, to_day, keys_only=with_text)
     # Documents that are dropped below get a key of their own, so that they don't all meet in one task.
     id_or_seq = F.when(F.col("valid"), F.col("id")).otherwise(F.col("seq").cast("string"))
     keyed = parsed.withColumns({"id": id_or_seq, "day": F.when(F.col("valid"), F.col("day"))})
-    latest = latest_per_key(spread_by_key(keyed, docs.count(), ["id", "day"]), ["id", "day"], ["seq"])
-    return latest.where(F.col("valid"))
+    latest = latest_per_key(spread_by_key(keyed, docs.count(), ["id", "day"]), ["id", "day"], ["seq"]).where(F.col("valid"))
+    if with_text:
+        d = F.col("_d")
+        rest = parse_doc(F.col("json"), f"{NAMES_SCHEMA}, {FIGURES_SCHEMA}")
+        latest = latest.withColumn("_d", rest).select("*", *insight_names(d), *insight_figures(d)).drop("_d")
+    return latest
 
 
 def with_metrics(rows: DataFrame) -> DataFrame:
@@ -116,13 +132,15 @@ def with_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_insights(docs: DataFrame, to_day: Callable[[Column], Column] = strict_day) -> DataFrame:
+def current_insights(
+    docs: DataFrame, to_day: Callable[[Column], Column] = strict_day, with_text: bool = False
+) -> DataFrame:
     """Current insight rows, one per (ad, day), with every derived column downstream jobs use.
 
     The newest valid document per (ad id, day) is chosen before the action map and name parts are
-    computed, so superseded versions are never fully decoded.
+    computed, so superseded versions are never fully decoded. For ``with_text`` see ``latest_valid_insights``.
     """
-    return with_metrics(latest_valid_insights(docs, to_day)).withColumn("date_start", day_timestamp(F.col("day")))
+    return with_metrics(latest_valid_insights(docs, to_day, with_text)).withColumn("date_start", day_timestamp(F.col("day")))
 
 
 LOAD_COLUMNS = [
@@ -141,7 +159,7 @@ LOAD_COLUMNS = [
 
 def load_daily_insights_from(docs: DataFrame) -> DataFrame:
     """The ad-by-day metrics table that upserting ``docs`` in ``seq`` order leaves."""
-    return current_insights(docs).select(*LOAD_COLUMNS)
+    return current_insights(docs, with_text=True).select(*LOAD_COLUMNS)
 
 
 def load_daily_insights(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from adlake.operators import latest
 from adlake.plans import insights, insights_sql, rollups, rollups_sql
-from tests.compare import assert_same
+from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir, duck_for
 
 CASES = [
@@ -39,3 +39,18 @@ def test_large_tables_are_loaded_in_tasks_of_bounded_size(spark, monkeypatch):
     rows = insights.load_daily_insights(spark, data_dir("odd"))
     assert_same(rows, duck_for(data_dir("odd")), insights_sql.LOAD_DAILY_INSIGHTS_SQL)
     assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().toString()
+
+
+def test_odd_documents_load_alike_whether_figures_are_parsed_before_or_after_the_choice(spark):
+    # Documents made up for the test; the later of two for a day wins, however odd its figures are.
+    key = '"ad_id": "%s", "date_start": "2024-07-01"'
+    ends = ["", ', "actions": 5', ', "actions": [5]', ', "actions": [null]', ', "spend": {"a": 1}', ', "ad_name": 01', ', "other": NaN', '}, {"a": 1']
+    texts = ["{" + key % n + end + "}" for n, end in enumerate(ends)]
+    good = ["{" + key % n + ', "spend": "1.5", "actions": [{"action_type": "link_click", "value": "2"}]}' for n in range(len(ends))]
+    odd = [None, "", "[]", "{}", '{"ad_id": null, "date_start": "2024-07-01"}', '{"ad_id": 7, "date_start": "2024-07-01"}', '{"ad_id": "7"}']
+    rows = [(seq, "r", "7", None, text) for seq, text in enumerate([*good, *texts, *texts, *odd])]
+    docs = spark.createDataFrame([*rows, *rows[-9:]], "seq bigint, report_id string, account_id string, fetched_at timestamp, json string")
+    before = spark_rows(insights.current_insights(docs).select(*insights.LOAD_COLUMNS))[1]
+    after = spark_rows(insights.load_daily_insights_from(docs))[1]
+    assert sorted(after, key=repr) == sorted(before, key=repr)
+    assert len(after) == len(ends) and sum(row[-1] in good for row in after) == 3

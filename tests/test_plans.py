@@ -4,6 +4,7 @@ pruning reach the Parquet scan, and superseded versions are dropped before the s
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -128,6 +129,12 @@ def test_newest_version_is_chosen_before_the_shuffle(spark):
     assert len(limits) >= 2 and any(limits[0] < e < limits[-1] for e in exchanges)
 
 
+def test_documents_are_shuffled_without_fields_that_their_text_holds(spark):
+    plan = plan_text(insights.load_daily_insights(spark, data_dir("sf0.001")))
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*json#.*)\]", plan)
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == ["day", "id", "json", "seq", "valid"]
+
+
 def test_rollups_aggregate_partially_before_the_shuffle(spark):
     plan = plan_text(rollups.spend_by_code_region(spark, data_dir("sf0.001")))
     assert "partial_sum" in plan and "partial_count" in plan
